@@ -1,0 +1,25 @@
+"""Join helpers.
+
+A side table is broadcast only after its row count has been checked against a
+bound; beyond the bound the join is left to Spark's shuffle join (with adaptive
+skew handling), so a lexicon or dictionary that grows never overloads the
+driver or the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table (rows) that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(side)`` when it has at most ``max_rows`` rows, else ``side`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side table turns out to be large.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
