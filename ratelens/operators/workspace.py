@@ -34,3 +34,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "ratelens", f"{purpose}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python on executors (``mapInPandas``) call this; the package
+    is zipped into the shared checkpoint folder and added with ``addPyFile``,
+    so workers import the same code as the driver from any working directory.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    from ratelens.operators.files import filesystem
+
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = scratch_dir(spark, "pyfiles") + "/ratelens.zip"
+    fs, path = filesystem(target)
+    fs.create_dir(os.path.dirname(path), recursive=True)
+    with fs.open_output_stream(path, compression=None) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
