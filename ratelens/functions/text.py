@@ -43,3 +43,17 @@ def line_count(col: str | Column) -> Column:
     terminators = F.size(F.split(c, "\\r\\n|\\r|\\n", -1)) - 1
     ends_open = ~(c.endswith("\n") | c.endswith("\r")) & (F.length(c) > 0)
     return (terminators + F.when(ends_open, 1).otherwise(0)).cast("long")
+
+
+# Anything that is not a letter, mark, digit, '+' or '-' separates normalised terms.
+TERM_SEPARATORS = "[^\\p{L}\\p{M}\\p{N}+\\-]+"
+
+
+def normalized_terms(col: str | Column) -> Column:
+    """Lower-cased terms with surrounding punctuation removed, for learning features.
+
+    ``Good,`` and ``good`` become the same term; ``a+`` and ``top-notch`` keep
+    their ``+`` and ``-``.
+    """
+    parts = F.split(F.lower(as_col(col)), TERM_SEPARATORS, -1)
+    return F.filter(parts, lambda t: F.length(t) >= 2)
