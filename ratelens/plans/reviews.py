@@ -18,7 +18,7 @@ from ratelens.functions.rating import is_star
 from ratelens.functions.time import seconds_between, utc_date, utc_month
 from ratelens.operators.ranking import top_k
 from ratelens.plans.sql_parts import REVIEW_FIELDS_SQL
-from ratelens.sources.reviews import is_header, parse_reviews
+from ratelens.sources.reviews import has_empty_review_id, is_header_line, parse_reviews
 from ratelens.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 7 * 24 * 3600
@@ -102,7 +102,7 @@ FROM m ORDER BY isnan(avg_rating), avg_rating, business_id LIMIT 10"""
 
 def review_versions(lines: DataFrame) -> DataFrame:
     """Parsed review rows eligible for the current table (no header, non-empty id)."""
-    return parse_reviews(lines).where((F.col("review_id") != "") & ~is_header())
+    return parse_reviews(lines.where(~has_empty_review_id() & ~is_header_line()))
 
 
 def reduce_reviews(versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.fields import field, split_fields
+from ratelens.functions.fields import field, field_count, split_fields
 
 ENVELOPE = ("source_file", "line_no", "loaded_at")
 
@@ -21,12 +21,12 @@ def parse_businesses(lines: DataFrame) -> DataFrame:
     """
     f = split_fields("value", "^")
     keep = [c for c in ENVELOPE if c in lines.columns]
-    return lines.select(*keep, f.alias("_f")).select(
+    return lines.select(*keep, f.alias("_f"), field_count("value", "^").alias("n_fields")).select(
         *keep,
         field(F.col("_f"), 0).alias("business_id"),
         field(F.col("_f"), 1).alias("address"),
         field(F.col("_f"), 2).alias("categories"),
-        F.size("_f").alias("n_fields"),
+        "n_fields",
     )
 
 

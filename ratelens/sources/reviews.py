@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.functions.fields import field, split_fields
+from ratelens.functions.fields import field, field_count, rstrip_char, split_fields
 from ratelens.functions.rating import parse_rating
 
 ENVELOPE = ("source_file", "line_no", "written_at", "landed_at")
@@ -22,7 +22,7 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     """
     f = split_fields("value", "^")
     keep = [c for c in ENVELOPE if c in lines.columns]
-    parsed = lines.select(*keep, f.alias("_f")).where(F.size("_f") == 4)
+    parsed = lines.where(field_count("value", "^") == 4).select(*keep, f.alias("_f"))
     return parsed.select(
         *keep,
         field(F.col("_f"), 0).alias("review_id"),
@@ -41,3 +41,13 @@ def is_header(review_id: str = "review_id") -> F.Column:
         & (F.col("business_id") == "business_id")
         & (F.col("rating_text") == "stars")
     )
+
+
+def is_header_line(value: str = "value") -> F.Column:
+    """True for a raw line that parses as the header (trailing '^' dropped)."""
+    return rstrip_char(value, "^") == HEADER
+
+
+def has_empty_review_id(value: str = "value") -> F.Column:
+    """True for a raw line whose first field is empty."""
+    return F.col(value).startswith("^") | (F.col(value) == "")
