@@ -87,17 +87,35 @@ c AS (
 SELECT source_file, line_no, reason, reason IS NOT NULL AS quarantined FROM c"""
 
 
-def split_quarantine(lines: DataFrame, labels: DataFrame, usable_path: str, quarantine_path: str) -> None:
-    """Write usable lines and quarantined lines (with their reason) as two Parquet tables.
+def write_business_quarantine(lines: DataFrame, parsed_path: str, quarantine_path: str) -> None:
+    """Write usable listing lines, parsed, and quarantined lines with their reason.
 
-    ``labels`` is the output of a quarantine job over the same ``lines``; rows
-    are matched on ``source_file, line_no`` and the two outputs partition the
-    input.
+    Both sides come from one labelled pass over the lines, so every line lands
+    in exactly one of the two tables; neither folder may exist yet.
     """
-    keyed = lines.join(labels.select("source_file", "line_no", "reason", "quarantined").dropDuplicates(
-        ["source_file", "line_no"]), ["source_file", "line_no"])
-    keyed.where(~F.col("quarantined")).drop("quarantined").write.mode("errorifexists").parquet(usable_path)
-    keyed.where(F.col("quarantined")).drop("quarantined").write.mode("errorifexists").parquet(quarantine_path)
+    from ratelens.sources.listings import parse_businesses
+
+    labelled = parse_businesses(lines).join(
+        quarantine_business_lines(lines).select("source_file", "line_no", "reason", "quarantined").dropDuplicates(
+            ["source_file", "line_no"]
+        ),
+        ["source_file", "line_no"],
+    )
+    labelled.where(~F.col("quarantined")).drop("quarantined").write.mode("errorifexists").parquet(parsed_path)
+    bad = lines.join(labelled.where("quarantined").select("source_file", "line_no", "reason"), ["source_file", "line_no"])
+    bad.dropDuplicates(["source_file", "line_no"]).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def write_review_quarantine(lines: DataFrame, reviews_path: str, quarantine_path: str) -> None:
+    """Write clean review lines, parsed, and quarantined lines with their reason."""
+    from ratelens.sources.reviews import parse_reviews
+
+    labels = quarantine_review_lines(lines).select("source_file", "line_no", "reason").dropDuplicates(
+        ["source_file", "line_no"]
+    )
+    keyed = lines.join(labels, ["source_file", "line_no"])
+    parse_reviews(keyed.where(F.col("reason").isNull()).drop("reason")).write.mode("errorifexists").parquet(reviews_path)
+    keyed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def validate_manifest(manifest: DataFrame) -> DataFrame:

@@ -99,6 +99,16 @@ def pos_report_lines_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+POS_REPORT_LINES_SQL = (
+    text.POS_PROFILE_SQL.split("SELECT CAST(length AS INTEGER) AS length")[0]
+    + """SELECT CAST(length AS INTEGER) AS length,
+       'Length:' || CAST(length AS VARCHAR) || chr(9) || '{Total Count: ' || CAST(sum(n) AS VARCHAR)
+       || ' ={Palindromes: ' || CAST(sum(p) AS VARCHAR) || ' ={'
+       || string_agg(pos || '=' || CAST(n AS VARCHAR), ', ' ORDER BY pos) || '}}}' AS line
+FROM c GROUP BY length"""
+)
+
+
 # ---------------------------------------------------------------- jobs: input location in, report folder out
 
 

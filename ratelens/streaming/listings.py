@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
-from ratelens.plans.listings import merge_listing_snapshot
+from ratelens.plans.listings import BUSINESS_UPSERT_SQL, merge_listing_snapshot
 from ratelens.sources.tables import table_path
 from ratelens.streaming.runner import merge_batch, run_to_end, stream_table
 
@@ -28,3 +28,7 @@ def run_business_upsert(spark: SparkSession, feed_path: str, state_dir: str, max
 
 def streaming_business_upsert_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_business_upsert(spark, table_path(tables_dir, "business_lines"), scratch_dir(spark, "business-upsert"))
+
+
+# The final stored table equals the batch upsert over all snapshot lines.
+STREAMING_BUSINESS_UPSERT_SQL = BUSINESS_UPSERT_SQL

@@ -16,7 +16,8 @@ from ratelens.functions.time import seconds_between, utc_date
 from ratelens.operators.ranking import top_k
 from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
-from ratelens.plans.reviews import LATE_AFTER_SECONDS, review_versions
+from ratelens.plans.reviews import LATE_AFTER_SECONDS, REVIEW_UPSERT_SQL, review_versions
+from ratelens.plans.sql_parts import REVIEW_FIELDS_SQL
 from ratelens.sources.reviews import HEADER, parse_reviews
 from ratelens.sources.tables import table_path
 from ratelens.streaming.runner import DEFAULT_DELAY, merge_batch, run_to_end, stream_table, version_committed
@@ -216,3 +217,31 @@ def run_review_upsert(spark: SparkSession, feed_path: str, state_dir: str, max_f
 
 def streaming_review_upsert_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_review_upsert(spark, table_path(tables_dir, "review_lines"), scratch_dir(spark, "review-upsert"))
+
+
+# Reference SQL of the final stream results over the whole feed.
+_DISTINCT_FEED_SQL = REVIEW_FIELDS_SQL.replace(
+    "FROM review_lines", "FROM (SELECT DISTINCT ON (source_file, line_no) * FROM review_lines)"
+)
+
+STREAMING_REVIEW_MEANS_SQL = f"""
+WITH {_DISTINCT_FEED_SQL}
+SELECT business_id, count(*) AS n, sum(rating) / count(*) AS avg_rating FROM review GROUP BY business_id"""
+
+STREAMING_TOP_RATED_SQL = f"""
+WITH {_DISTINCT_FEED_SQL},
+m AS (SELECT business_id, sum(rating) / count(*) AS avg_rating FROM review GROUP BY business_id)
+SELECT CAST(row_number() OVER (ORDER BY isnan(avg_rating) DESC, avg_rating DESC, business_id) AS INTEGER) AS rank,
+       business_id, avg_rating
+FROM m ORDER BY isnan(avg_rating) DESC, avg_rating DESC, business_id LIMIT 10"""
+
+STREAMING_DAILY_REVIEW_COUNTS_SQL = f"""
+WITH {_DISTINCT_FEED_SQL}
+SELECT business_id, CAST(timezone('UTC', written_at) AS DATE) AS day, count(*) AS n_lines
+FROM review JOIN (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, value FROM review_lines) v
+  USING (source_file, line_no)
+WHERE written_at IS NOT NULL AND v.value <> 'review_id^user_id^business_id^stars'
+  AND floor((epoch_us(landed_at) - epoch_us(written_at)) / 1000000.0) <= 604800
+GROUP BY 1, 2"""
+
+STREAMING_REVIEW_UPSERT_SQL = REVIEW_UPSERT_SQL

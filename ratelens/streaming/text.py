@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
-from ratelens.plans.text import sentiment_matches
+from ratelens.plans.text import SENTIMENT_TOTALS_SQL, sentiment_matches
 from ratelens.sources.lexicon import read_lexicon
 from ratelens.sources.tables import read_table, table_path
 from ratelens.streaming.runner import merge_batch, run_to_end, stream_table
@@ -57,3 +57,7 @@ def streaming_sentiment_totals_in(spark: SparkSession, tables_dir: str) -> DataF
         read_table(spark, tables_dir, "lexicon_lines"),
         scratch_dir(spark, "sentiment-stream"),
     )
+
+
+# Text rows are unique by (review_id, line_no), so the totals equal the batch job's.
+STREAMING_SENTIMENT_TOTALS_SQL = SENTIMENT_TOTALS_SQL
