@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.operators.joins import DEFAULT_BROADCAST_ROWS
 from ratelens.operators.workspace import ensure_checkpoint_dir
 
 
@@ -46,42 +47,65 @@ def bipartite_components(links: DataFrame, node: str = "node", group: str = "gro
 
 
 def random_walk_scores(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 400, check_every: int = 8
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-12,
+    max_rounds: int = 400,
+    check_every: int = 8,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Stationary random-walk scores of an undirected bipartite graph with restarts.
 
-    ``edges`` has distinct ``left, right`` pairs (node ids on the two sides are
-    kept apart). The score solves ``s(x) = (1 - damping)/N + damping * sum of
-    s(y)/deg(y)`` over neighbours ``y``; scores sum to 1. Rounds update the
-    right side from the left and then the left from the new right side, and
-    stop when the total absolute change of one round falls below ``tol``
-    (checked every ``check_every`` rounds; every round is saved).
+    ``edges`` has ``left, right`` pairs (node ids on the two sides are kept
+    apart; repeated pairs count once). The score solves ``s(x) = (1 -
+    damping)/N + damping * sum of s(y)/deg(y)`` over neighbours ``y``; scores
+    sum to 1. Each round updates the right side from the left and then the
+    left side from the new right side, and the rounds stop when the total
+    absolute change of one round falls below ``tol`` (checked every
+    ``check_every`` rounds; every round is saved).
+
+    The edge list is hash-partitioned once by its left end and saved, so it
+    never moves again. Left-to-right messages are summed inside each task
+    before the shuffle, so a right node with a huge degree costs one row per
+    task; right-to-left shares are broadcast when the right side has at most
+    ``broadcast_rows`` nodes (checked once), otherwise joined by a shuffle
+    join whose skewed partitions adaptive execution splits.
     Returns ``side`` ('left' or 'right'), ``node``, ``degree``, ``score``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = _saved(edges.select("left", "right").distinct())
-    left = e.groupBy("left").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("left", "node")
-    right = e.groupBy("right").agg(F.count(F.lit(1)).alias("degree")).withColumnRenamed("right", "node")
-    counts = left.agg(F.count(F.lit(1)).alias("a")).crossJoin(right.agg(F.count(F.lit(1)).alias("b"))).first()
-    n = counts["a"] + counts["b"]
-    base = (1.0 - damping) / n
-    left, right = _saved(left), _saved(right)
-    sl = _saved(left.withColumn("score", F.lit(1.0 / n)))
-    sr = _saved(right.withColumn("score", F.lit(1.0 / n)))
-
-    def step(edges_df: DataFrame, src: DataFrame, src_key: str, dst: DataFrame, dst_key: str) -> DataFrame:
-        share = src.select(F.col("node").alias(src_key), (F.col("score") / F.col("degree")).alias("share"))
-        sums = edges_df.join(share, src_key).groupBy(dst_key).agg(F.sum("share").alias("incoming"))
-        return dst.select("node", "degree").join(sums.withColumnRenamed(dst_key, "node"), "node", "left").select(
-            "node", "degree", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_left = _saved(edges.select("left", "right").distinct().repartition(parts, "left"))
+    left_deg = _saved(by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree")))
+    right_deg = _saved(by_left.groupBy("right").agg(F.count(F.lit(1)).alias("degree")))
+    n_left, n_right = left_deg.count(), right_deg.count()
+    n = n_left + n_right
+    base = F.lit((1.0 - damping) / n)
+    small_right = n_right <= broadcast_rows
+
+    def scored(deg: DataFrame, key: str, incoming: DataFrame | None) -> DataFrame:
+        if incoming is None:
+            return deg.select(F.col(key).alias("node"), "degree", F.lit(1.0 / n).alias("score"))
+        joined = deg.join(incoming, key, "left")
+        return joined.select(
+            F.col(key).alias("node"), "degree", (base + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
         )
 
+    def shares(scores: DataFrame, key: str) -> DataFrame:
+        return scores.select(F.col("node").alias(key), (F.col("score") / F.col("degree")).alias("share"))
+
+    sl = scored(left_deg, "left", None)
+    sr = scored(right_deg, "right", None)
     for done in range(1, max_rounds + 1):
-        half = step(e, sl, "left", right, "right")
+        to_right = by_left.join(shares(sl, "left"), "left").groupBy("right").agg(F.sum("share").alias("incoming"))
+        half = scored(right_deg, "right", to_right)
+        right_shares = shares(half, "right")
+        if small_right:
+            right_shares = F.broadcast(right_shares)
+        to_left = by_left.join(right_shares, "right").groupBy("left").agg(F.sum("share").alias("incoming"))
         both = _saved(
             half.withColumn("side", F.lit("right")).unionByName(
-                step(e, half, "right", left, "left").withColumn("side", F.lit("left"))
+                scored(left_deg, "left", to_left).withColumn("side", F.lit("left"))
             )
         )
         new_r = both.where(F.col("side") == "right").drop("side")
