@@ -81,9 +81,17 @@ WHERE n_fields >= 3 AND contains(address, 'NY') AND contains(categories, 'Restau
 GROUP BY business_id"""
 
 
-def address_segment_counts(lines: DataFrame) -> DataFrame:
-    """Lines per second comma-separated address piece (untrimmed), all segments."""
-    seg = listing_rows(lines).select(address_segment("address", 1).alias("segment")).where(F.col("segment").isNotNull())
+def address_segment_counts(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Lines per second comma-separated address piece (untrimmed), all segments.
+
+    A line whose address has no second piece is skipped (``on_error="drop"``)
+    or fails the job with a clear message (``on_error="fail"``).
+    """
+    seg = listing_rows(lines).select(address_segment("address", 1).alias("segment"), "address")
+    if on_error == "fail":
+        message = F.concat(F.lit("address has no second comma-separated piece: "), F.col("address"))
+        seg = seg.withColumn("segment", F.when(F.col("segment").isNull(), F.raise_error(message)).otherwise(F.col("segment")))
+    seg = seg.where(F.col("segment").isNotNull())
     return seg.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -98,9 +106,9 @@ SELECT segment, count(*) AS n FROM (
 ) WHERE segment IS NOT NULL GROUP BY segment"""
 
 
-def top_address_segments(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_address_segments(lines: DataFrame, k: int = 10, on_error: str = "drop") -> DataFrame:
     """The ``k`` most frequent address segments; ties by segment ascending."""
-    counts = address_segment_counts(lines)
+    counts = address_segment_counts(lines, on_error)
     return top_k(counts, [F.col("n").desc(), F.col("segment").asc()], k)
 
 

@@ -101,3 +101,10 @@ def test_address_history_versions(spark):
     got = [(r.address, r.valid_from.month, r.valid_to.month if r.valid_to else None, r.is_current)
            for r in listings.business_address_history(df).orderBy("valid_from").collect()]
     assert got == [("A", 1, 3, False), ("B", 3, 4, False), ("A", 4, None, True)]
+
+
+def test_missing_segment_can_fail_the_job(spark):
+    import pytest
+
+    with pytest.raises(Exception, match="no second comma-separated piece"):
+        listings.top_address_segments(lines(spark), on_error="fail").collect()

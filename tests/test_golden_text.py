@@ -76,3 +76,30 @@ def test_dictionary_last_line_wins_and_skips_short_lines(spark):
 def test_token_lengths_in_utf16_units(spark):
     got = {r.length: r.n_occurrences for r in text.token_length_histogram(texts(spark, ["ab\U0001F600c x"])).collect()}
     assert got == {5: 1, 1: 1}
+
+
+def test_dictionary_from_text_file_keeps_line_order(spark, tmp_folder):
+    import os
+
+    from ratelens.sources.dictionary import dictionary_lines_from_text, read_pos_dictionary
+
+    path = os.path.join(tmp_folder, "dict.txt")
+    with open(path, "wb") as f:
+        f.write(b"level\\V\r\nlevel\\NA\rrefer\\t\nx\n")
+    df = dictionary_lines_from_text(spark, path)
+    assert [tuple(r) for r in df.collect()] == [(1, "level\\V"), (2, "level\\NA"), (3, "refer\\t"), (4, "x")]
+    assert {r.word: r.line_no for r in read_pos_dictionary(df).collect()} == {"level": 2, "refer": 3}
+
+
+def test_lexicon_from_text_files(spark, tmp_folder):
+    import os
+
+    from ratelens.sources.lexicon import lexicon_from_texts, read_lexicon
+
+    pos, neg = os.path.join(tmp_folder, "p.txt"), os.path.join(tmp_folder, "n.txt")
+    with open(pos, "wb") as f:
+        f.write(b"good\r\ngood\r\nsharp\r\n")
+    with open(neg, "wb") as f:
+        f.write(b"bad\nsharp\n")
+    got = sorted(tuple(r) for r in read_lexicon(lexicon_from_texts(spark, {"positive": pos, "negative": neg})).collect())
+    assert got == [("bad", "negative"), ("good", "positive"), ("sharp", "negative"), ("sharp", "positive")]

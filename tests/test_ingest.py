@@ -165,3 +165,12 @@ def test_line_counts_follow_line_endings(spark, tmp_folder):
     status = ingest.ingest_compressed(manifest, objects, root, os.path.join(tmp_folder, "st"))
     got = {r.path: (r.n_lines, r.n_tokens) for r in ingest.ingested_line_counts(spark, root, status).collect()}
     assert got["/l/a.txt"] == (5, 7)
+
+
+def test_keep_staged_keeps_the_download(spark, tmp_folder):
+    objects = _objects(spark, [("https://h/a.txt.gz", gzip.compress(TEXT))])
+    manifest = _manifest(spark, [("file", "https://h/a.txt.gz", "/k/a.txt.gz")])
+    root = os.path.join(tmp_folder, "storage")
+    rows = ingest.ingest_compressed(manifest, objects, root, os.path.join(tmp_folder, "st"), keep_staged=True).collect()
+    assert rows[0].status == "ok"
+    assert os.path.exists(root + "/k/a.txt.gz") and os.path.exists(root + "/k/a.txt")
