@@ -9,8 +9,8 @@ from ratelens.functions.fields import as_col, split_fields
 
 # ", " + two capital letters + " " + five digits at the very end.
 STATE_PATTERN = r", ([A-Z]{2}) [0-9]{5}\z"
-# A space and exactly five digits at the very end, not preceded by a digit.
-ZIP_PATTERN = r"(?<![0-9]) ([0-9]{5})\z"
+# A space and exactly five digits at the very end.
+ZIP_PATTERN = r" ([0-9]{5})\z"
 
 
 def address_segment(col: str | Column, index: int = 1) -> Column:

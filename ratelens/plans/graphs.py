@@ -20,7 +20,7 @@ def address_clusters(lines: DataFrame) -> DataFrame:
     business id of the cluster.
     """
     rows = used_listing_rows(lines).where(F.col("address") != "")
-    links = rows.select("business_id", normalize_address("address").alias("addr")).where(F.col("addr") != "")
+    links = rows.select("business_id", normalize_address("address").alias("addr"))
     labels = bipartite_components(links, node="business_id", group="addr")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("business_id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -215,7 +215,7 @@ def businesses_per_zip_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUSINESSES_PER_ZIP_SQL = f"""
 WITH {LISTING_FIELDS_SQL}
 SELECT right(address, 5) AS zip, count(DISTINCT business_id) AS n_businesses, count(*) AS n_lines
-FROM listing WHERE n_fields >= 3 AND regexp_matches(address, '(^|[^0-9]) [0-9]{{5}}$')
+FROM listing WHERE n_fields >= 3 AND regexp_matches(address, ' [0-9]{{5}}$')
 GROUP BY 1"""
 
 

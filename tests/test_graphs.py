@@ -24,14 +24,12 @@ def test_address_clusters_match_union_find(spark, odd_dir):
         return x
 
     for r in links:
-        if r.a:
-            a, b = find(("b", r.business_id)), find(("a", r.a))
-            if a != b:
-                parent[a] = b
+        a, b = find(("b", r.business_id)), find(("a", r.a))
+        if a != b:
+            parent[a] = b
     groups = {}
     for r in links:
-        if r.a:
-            groups.setdefault(find(("b", r.business_id)), set()).add(r.business_id)
+        groups.setdefault(find(("b", r.business_id)), set()).add(r.business_id)
     expected = {b: (min(g), len(g)) for g in groups.values() for b in g}
     assert got == expected
 
