@@ -14,7 +14,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
 from ratelens.plans.ingest import (
     ARCHIVE_STATUS_SCHEMA,
@@ -27,21 +26,25 @@ from ratelens.plans.ingest import (
     fetch,
 )
 from ratelens.sources.tables import read_table, table_path
+from ratelens.streaming.mergelog import MergeLog
 from ratelens.streaming.runner import run_to_end, stream_table, version_committed
 
 
+def _first_claims(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dest").agg(F.min("first").alias("first"))
+
+
 def _admit_against(claims: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(batch with admit_error, updated claims) where claims hold the first request per dest."""
-    new_claims = batch.where(F.col("dest").isNotNull()).select(
-        "dest", F.struct("requested_at", "request_id").alias("first")
+    """(batch with admit_error, this batch's claims) where a claim is the first request per dest."""
+    new_claims = _first_claims(
+        batch.where(F.col("dest").isNotNull()).select("dest", F.struct("requested_at", "request_id").alias("first"))
     )
-    all_claims = new_claims if claims is None else claims.unionByName(new_claims)
-    merged = all_claims.groupBy("dest").agg(F.min("first").alias("first"))
+    merged = new_claims if claims is None else _first_claims(claims.unionByName(new_claims))
     joined = batch.join(merged.select("dest", F.col("first.request_id").alias("_first_id")), "dest", "left")
     err = F.when(F.col("dest").isNull(), F.lit("no destination")).when(
         F.col("_first_id") != F.col("request_id"), F.lit("destination taken by an earlier request")
     )
-    return joined.withColumn("admit_error", err).drop("_first_id"), merged
+    return joined.withColumn("admit_error", err).drop("_first_id"), new_claims
 
 
 def run_streaming_ingest(
@@ -54,16 +57,14 @@ def run_streaming_ingest(
 ) -> DataFrame:
     """Run (or resume) ingest over the manifest stream; return all status rows so far."""
     status_dir = posixpath.join(state_dir, "status")
-    claims_dir = posixpath.join(state_dir, "claims")
+    claims = MergeLog(spark, posixpath.join(state_dir, "claims"), _first_claims)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version_committed(status_dir, version):
             return
-        claims = read_stored(spark, claims_dir)
-        if version_committed(claims_dir, version):
-            claims = spark.read.parquet(f"{claims_dir}/v{version - 1:06d}") if version > 1 else None
-        admitted, merged = _admit_against(claims, batch)
+        earlier = claims.read(upto=batch_id - 1) if batch_id > 0 else None
+        admitted, new_claims = _admit_against(earlier, batch)
         admitted = admitted.cache()
         got = fetch(admitted, objects).select("request_id", "url", "dest", "content", "admit_error", "kind")
         files = _spread(got.where(F.col("kind") == "file").drop("kind"))
@@ -71,8 +72,7 @@ def run_streaming_ingest(
         rows = _as_status(files.mapInPandas(_file_ingest_batches(root), FILE_STATUS_SCHEMA)).unionByName(
             archives.mapInPandas(_archive_ingest_batches(root), ARCHIVE_STATUS_SCHEMA)
         )
-        if not version_committed(claims_dir, version):
-            merged.write.mode("overwrite").parquet(f"{claims_dir}/v{version:06d}")
+        claims.add(new_claims, batch_id)
         rows.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(f"{status_dir}/v{version:06d}")
         admitted.unpersist()
 

@@ -6,11 +6,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
-from ratelens.plans.listings import BUSINESS_UPSERT_SQL, merge_listing_snapshot
+from ratelens.plans.listings import BUSINESS_UPSERT_SQL, listing_candidates, reduce_listings
 from ratelens.sources.tables import table_path
-from ratelens.streaming.runner import merge_batch, run_to_end, stream_table
+from ratelens.streaming.mergelog import MergeLog
+from ratelens.streaming.runner import run_to_end, stream_table
 
 
 def run_business_upsert(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
@@ -19,10 +19,13 @@ def run_business_upsert(spark: SparkSession, feed_path: str, state_dir: str, max
     The merge keeps the latest line per business and the earliest load time,
     both of which are unchanged by replays and independent of batch order.
     """
-    table_dir = posixpath.join(state_dir, "listings")
-    on_batch = merge_batch(table_dir, merge_listing_snapshot)
+    table = MergeLog(spark, posixpath.join(state_dir, "listings"), reduce_listings)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(reduce_listings(listing_candidates(batch)), batch_id)
+
     run_to_end(stream_table(spark, feed_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
-    stored = read_stored(spark, table_dir)
+    stored = table.read()
     return stored.select("business_id", "address", "categories", "updated_at", "first_seen")
 
 

@@ -20,7 +20,8 @@ from ratelens.plans.reviews import LATE_AFTER_SECONDS, REVIEW_UPSERT_SQL, review
 from ratelens.plans.sql_parts import REVIEW_FIELDS_SQL
 from ratelens.sources.reviews import HEADER, parse_reviews
 from ratelens.sources.tables import table_path
-from ratelens.streaming.runner import DEFAULT_DELAY, merge_batch, run_to_end, stream_table, version_committed
+from ratelens.streaming.mergelog import MergeLog
+from ratelens.streaming.runner import DEFAULT_DELAY, run_to_end, stream_table, version_committed
 
 
 def review_feed(spark: SparkSession, path: str, max_files: int | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -32,16 +33,15 @@ def review_feed(spark: SparkSession, path: str, max_files: int | None = None, de
 # ---------------------------------------------------------------- running means and top ten
 
 
-def merge_means(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch of feed lines to stored per-business ``n`` and ``rating_sum``."""
-    part = parse_reviews(batch).groupBy("business_id").agg(
+def batch_means(batch: DataFrame) -> DataFrame:
+    """Per-business ``n`` and ``rating_sum`` of one batch of feed lines."""
+    return parse_reviews(batch).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
     )
-    if previous is None:
-        return part
-    return previous.unionByName(part).groupBy("business_id").agg(
-        F.sum("n").cast("long").alias("n"), F.sum("rating_sum").alias("rating_sum")
-    )
+
+
+def sum_means(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("business_id").agg(F.sum("n").cast("long").alias("n"), F.sum("rating_sum").alias("rating_sum"))
 
 
 def means_view(stored: DataFrame) -> DataFrame:
@@ -56,18 +56,17 @@ def run_review_means(
     With ``publish_top`` the current top ``k`` by mean rating is also written
     after every batch to ``state_dir/top``.
     """
-    means_dir = posixpath.join(state_dir, "means")
+    means = MergeLog(spark, posixpath.join(state_dir, "means"), sum_means)
     top_dir = posixpath.join(state_dir, "top")
-    merge = merge_batch(means_dir, merge_means)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
+        means.add(batch_means(batch), batch_id)
         if publish_top and not version_committed(top_dir, batch_id + 1):
-            top = top_rated_of(means_view(read_stored(spark, means_dir)), publish_top)
+            top = top_rated_of(means_view(means.read(upto=batch_id)), publish_top)
             top.write.mode("overwrite").parquet(f"{top_dir}/v{batch_id + 1:06d}")
 
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
-    return means_view(read_stored(spark, means_dir))
+    return means_view(means.read())
 
 
 def top_rated_of(means: DataFrame, k: int = 10) -> DataFrame:
@@ -87,16 +86,15 @@ def streaming_top_rated_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts with late lines
 
 
-def merge_daily(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add on-time lines of a batch to stored (business_id, day) counts."""
+def batch_daily(batch: DataFrame) -> DataFrame:
+    """On-time lines of one batch counted per (business_id, day of writing)."""
     parsed = parse_reviews(batch.where(F.col("value") != HEADER)).where(F.col("written_at").isNotNull())
     on_time = parsed.where(seconds_between("landed_at", "written_at") <= LATE_AFTER_SECONDS)
-    part = on_time.groupBy("business_id", utc_date("written_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    if previous is None:
-        return part
-    return previous.unionByName(part).groupBy("business_id", "day").agg(F.sum("n_lines").cast("long").alias("n_lines"))
+    return on_time.groupBy("business_id", utc_date("written_at").alias("day")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def sum_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("business_id", "day").agg(F.sum("n_lines").cast("long").alias("n_lines"))
 
 
 def late_lines(batch: DataFrame) -> DataFrame:
@@ -116,15 +114,14 @@ def run_daily_review_counts(
     than seven days past the end of that day, when no on-time line for it can
     still arrive.
     """
-    counts_dir = posixpath.join(state_dir, "daily")
+    counts = MergeLog(spark, posixpath.join(state_dir, "daily"), sum_daily)
     late_dir = posixpath.join(state_dir, "late")
-    merge = merge_batch(counts_dir, merge_daily)
     progress_dir = posixpath.join(state_dir, "progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not version_committed(late_dir, batch_id + 1):
             late_lines(batch).write.mode("overwrite").parquet(f"{late_dir}/v{batch_id + 1:06d}")
-        merge(batch, batch_id)
+        counts.add(batch_daily(batch), batch_id)
         if not version_committed(progress_dir, batch_id + 1):
             prev = read_stored(spark, progress_dir)
             seen = batch.agg(F.max("landed_at").alias("newest"))
@@ -133,11 +130,11 @@ def run_daily_review_counts(
             seen.write.mode("overwrite").parquet(f"{progress_dir}/v{batch_id + 1:06d}")
 
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
-    counts = read_stored(spark, counts_dir)
+    table = counts.read()
     newest = read_stored(spark, progress_dir)
     horizon = utc_date(F.col("newest"))
     released = F.date_add(F.col("day"), 8) <= horizon
-    return counts.crossJoin(F.broadcast(newest)).select("business_id", "day", "n_lines", released.alias("released"))
+    return table.crossJoin(F.broadcast(newest)).select("business_id", "day", "n_lines", released.alias("released"))
 
 
 def streaming_daily_review_counts_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,10 +206,13 @@ def review_table_view(stored: DataFrame) -> DataFrame:
 
 def run_review_upsert(spark: SparkSession, feed_path: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Run (or resume) the stream that keeps the current review table; return its view."""
-    table_dir = posixpath.join(state_dir, "reviews")
-    on_batch = merge_batch(table_dir, merge_review_lines)
+    table = MergeLog(spark, posixpath.join(state_dir, "reviews"), reduce_stored_reviews)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.add(reduce_stored_reviews(review_candidates(batch)), batch_id)
+
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
-    return review_table_view(read_stored(spark, table_dir))
+    return review_table_view(table.read())
 
 
 def streaming_review_upsert_in(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.operators.files import filesystem
-from ratelens.operators.stored import latest_version_path, read_stored
 
 # Late rows are accepted this long after the newest arrival time seen.
 DEFAULT_DELAY = "1 day"
@@ -41,27 +40,6 @@ def version_committed(table_dir: str, version: int) -> bool:
     return fs.get_file_info(marker).type == pafs.FileType.File
 
 
-def merge_batch(
-    table_dir: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each batch into the stored table at ``table_dir``.
-
-    Batch ``b`` writes version ``b + 1`` from the newest version before it; a
-    replayed batch whose version is already committed is skipped.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version_committed(table_dir, version):
-            return
-        spark = batch.sparkSession
-        previous = read_stored(spark, table_dir)
-        merged = merge(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/v{version:06d}")
-
-    return run
-
-
 def run_to_end(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -74,8 +52,3 @@ def run_to_end(
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-
-
-def stored_or_empty(spark: SparkSession, table_dir: str, empty: DataFrame) -> DataFrame:
-    path = latest_version_path(table_dir)
-    return spark.read.parquet(path) if path else empty

@@ -7,12 +7,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.operators.stored import read_stored
 from ratelens.operators.workspace import scratch_dir
 from ratelens.plans.text import SENTIMENT_TOTALS_SQL, sentiment_matches
 from ratelens.sources.lexicon import read_lexicon
 from ratelens.sources.tables import read_table, table_path
-from ratelens.streaming.runner import merge_batch, run_to_end, stream_table
+from ratelens.streaming.mergelog import MergeLog
+from ratelens.streaming.runner import run_to_end, stream_table
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,26 +27,27 @@ def run_sentiment_totals(
     which spills to local disk and checkpoints incrementally.
     """
     lexicon = read_lexicon(lexicon_lines).cache()
-    totals_dir = posixpath.join(state_dir, "totals")
+    totals = MergeLog(
+        spark, posixpath.join(state_dir, "totals"), lambda rows: rows.groupBy("label").agg(F.sum("n").cast("long").alias("n"))
+    )
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        part = sentiment_matches(batch, lexicon).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        if previous is None:
-            return part
-        return previous.unionByName(part).groupBy("label").agg(F.sum("n").cast("long").alias("n"))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        totals.add(sentiment_matches(batch, lexicon).groupBy("label").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
     spark.conf.set(key, ROCKSDB_PROVIDER)
     try:
         texts = stream_table(spark, texts_path, max_files=max_files).dropDuplicates(["review_id", "line_no"])
-        run_to_end(texts, merge_batch(totals_dir, merge), posixpath.join(state_dir, "checkpoint"))
+        run_to_end(texts, on_batch, posixpath.join(state_dir, "checkpoint"))
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    stored = read_stored(spark, totals_dir)
+    stored = totals.read()
+    if stored is None:
+        return spark.createDataFrame([], "label string, n long")
     return stored.where(F.col("n") > 0).select("label", "n")
 
 
