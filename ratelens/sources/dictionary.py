@@ -58,12 +58,10 @@ def dictionary_lines_from_text(spark, path: str) -> DataFrame:
     """``line_no, value`` from a dictionary text file (LF, CR or CRLF line ends).
 
     The dictionary is a side file of bounded size, read whole so that line
-    numbers follow the file order exactly.
+    numbers follow the file order exactly; a final line ending does not start
+    another line.
     """
     whole = spark.read.text(path, wholetext=True)
-    lines = whole.select(F.posexplode(F.split(F.col("value"), "\\r\\n|\\r|\\n", -1)).alias("pos", "value"))
-    # A final line ending does not start another line.
-    n = F.max("pos").over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy(F.lit(1)))
-    return lines.withColumn("_last", n).where(~((F.col("pos") == F.col("_last")) & (F.col("value") == ""))).select(
-        (F.col("pos") + 1).cast("int").alias("line_no"), "value"
-    )
+    body = F.regexp_replace(F.col("value"), "(\\r\\n|\\r|\\n)\\z", "")
+    lines = whole.where(F.length("value") > 0).select(F.posexplode(F.split(body, "\\r\\n|\\r|\\n", -1)).alias("pos", "value"))
+    return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "value")

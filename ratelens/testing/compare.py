@@ -63,8 +63,7 @@ def same_rows(a: list[tuple], b: list[tuple], ordered: bool = False) -> tuple[bo
     na = [tuple(_norm(x) for x in r) for r in a]
     nb = [tuple(_norm(x) for x in r) for r in b]
     if not ordered:
-        key = lambda r: repr(r)
-        na, nb = sorted(na, key=key), sorted(nb, key=key)
+        na, nb = sorted(na, key=repr), sorted(nb, key=repr)
     if na == nb:
         return True, ""
     sa, sb = set(na), set(nb)

@@ -6,13 +6,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from ratelens.testing.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="4", shuffle_partitions=8)
-    yield session
+    from ratelens.testing.session import local_session
+
+    return local_session(cores="4", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,5 @@
 """Plan shapes: no Python in the line and text jobs, broadcast lookups, bounded top-k."""
 
-import os
-
 from ratelens.plans import listings, reviews, text
 
 

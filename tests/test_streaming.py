@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratelens.plans import listings, reviews, text
@@ -18,7 +19,7 @@ def _same(a, b):
 
 def _split_feed(spark, df, order_col, folder, parts=4):
     """Write the table as ``parts`` files in ``order_col`` order, oldest first."""
-    ranked = df.withColumn("_b", F.ntile(parts).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_b", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for b in range(1, parts + 1):
         path = os.path.join(folder, f"part-{b:03d}")
