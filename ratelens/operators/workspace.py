@@ -14,12 +14,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``); a
+    local-mode session without one gets a fresh temporary folder, since there
+    driver and executors share one machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for stored state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for stored state")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="ratelens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
