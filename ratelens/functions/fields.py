@@ -31,12 +31,3 @@ def field(arr: Column, index: int) -> Column:
     """The ``index``-th field (0-based), or null when the line is too short."""
     return F.get(arr, index)
 
-
-def field_count(col: str | Column, sep: str) -> Column:
-    """Number of fields :func:`split_fields` yields, counted without splitting.
-
-    One more than the number of ``sep`` characters left after dropping
-    trailing ones; cheap enough to filter on before any split.
-    """
-    trimmed = rstrip_char(col, sep)
-    return (F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit(""))) + 1).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.fields import field, field_count, split_fields
+from ratelens.functions.fields import field, split_fields
 from ratelens.functions.rating import trim_control
 from ratelens.sources.reviews import HEADER
 from ratelens.sources.tables import read_table
@@ -22,7 +22,7 @@ PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 def quarantine_business_lines(lines: DataFrame) -> DataFrame:
     """Every listing line with ``n_fields`` and a reason: too_few_fields, empty_id, extra_fields or null."""
     f = split_fields("value", "^")
-    n = field_count("value", "^")
+    n = F.size(f)
     reason = (
         F.when(n < 3, F.lit("too_few_fields"))
         .when(field(f, 0) == "", F.lit("empty_id"))
@@ -56,7 +56,7 @@ def quarantine_review_lines(lines: DataFrame) -> DataFrame:
     rating = rating_text.try_cast("double")
     bad_rating = ~rating_text.rlike(PLAIN_DECIMAL) | rating.isNull() | (rating < 1) | (rating > 5)
     reason = (
-        F.when(field_count("value", "^") != 4, F.lit("field_count"))
+        F.when(F.size(f) != 4, F.lit("field_count"))
         .when(F.col("value") == HEADER, F.lit("header"))
         .when(field(f, 2) == "", F.lit("empty_business"))
         .when(bad_rating, F.lit("bad_rating"))
