@@ -180,3 +180,66 @@ s AS (SELECT business_id, count(*) AS n_reviews, avg(rating) AS avg_rating FROM
 SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, f.business_id) AS INTEGER) AS rank, f.business_id, address, n_reviews, avg_rating
 FROM f JOIN s ON f.business_id = s.business_id ORDER BY avg_rating DESC, f.business_id LIMIT 10"""
 )
+
+
+def business_review_summary(
+    business_lines: DataFrame, review_lines: DataFrame, texts: DataFrame, lexicon_lines: DataFrame
+) -> DataFrame:
+    """One row per current listing with its review and opinion-word figures, for a listing page.
+
+    Every side is reduced to one row per business before the joins: rating
+    statistics over current star reviews, and positive and negative word
+    totals over the texts of its current reviews. Listings without reviews
+    keep zeros and a null mean.
+    """
+    from ratelens.plans.text import sentiment_by_business
+
+    listings = business_upsert(business_lines).select("business_id", "address", "categories")
+    stats = business_review_stats(review_lines).select("business_id", "n_reviews", "avg_rating")
+    words = sentiment_by_business(texts, review_lines, lexicon_lines).select(
+        "business_id", F.col("n_reviews").alias("n_with_text"), "n_positive", "n_negative"
+    )
+    out = listings.join(stats, "business_id", "left").join(words, "business_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "business_id",
+        "address",
+        "categories",
+        F.coalesce("n_reviews", zero).alias("n_reviews"),
+        "avg_rating",
+        F.coalesce("n_with_text", zero).alias("n_with_text"),
+        F.coalesce("n_positive", zero).alias("n_positive"),
+        F.coalesce("n_negative", zero).alias("n_negative"),
+    )
+
+
+def business_review_summary_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_review_summary(
+        *_tables(spark, tables_dir),
+        read_table(spark, tables_dir, "review_texts"),
+        read_table(spark, tables_dir, "lexicon_lines"),
+    )
+
+
+def _business_review_summary_sql() -> str:
+    from ratelens.plans.text import _REVIEW_SENTIMENT_SQL
+
+    return (
+        _BOTH_SQL
+        + ",\n"
+        + _REVIEW_SENTIMENT_SQL
+        + """,
+s AS (SELECT business_id, count(*) AS n_reviews, avg(rating) AS avg_rating FROM star_review GROUP BY business_id),
+w AS (
+  SELECT c.business_id, count(*) AS n_with_text, sum(n_positive) AS n_positive, sum(n_negative) AS n_negative
+  FROM rs JOIN review_current c ON rs.review_id = c.review_id GROUP BY c.business_id
+)
+SELECT l.business_id, address, categories, coalesce(s.n_reviews, 0) AS n_reviews, s.avg_rating,
+       coalesce(w.n_with_text, 0) AS n_with_text, CAST(coalesce(w.n_positive, 0) AS BIGINT) AS n_positive,
+       CAST(coalesce(w.n_negative, 0) AS BIGINT) AS n_negative
+FROM listing_current l LEFT JOIN s ON l.business_id = s.business_id LEFT JOIN w ON l.business_id = w.business_id"""
+    )
+
+
+# Per-listing summary as reference SQL.
+BUSINESS_REVIEW_SUMMARY_SQL = _business_review_summary_sql()
