@@ -174,3 +174,61 @@ def test_keep_staged_keeps_the_download(spark, tmp_folder):
     rows = ingest.ingest_compressed(manifest, objects, root, os.path.join(tmp_folder, "st"), keep_staged=True).collect()
     assert rows[0].status == "ok"
     assert os.path.exists(root + "/k/a.txt.gz") and os.path.exists(root + "/k/a.txt")
+
+
+def _model_ingest(tables):
+    """Plain-Python statement of file and archive ingest over the manifest."""
+    import posixpath
+
+    man = pq.read_table(os.path.join(tables, "fetch_manifest.parquet")).to_pylist()
+    objs = {r["url"]: r["content"] for r in pq.read_table(os.path.join(tables, "remote_objects.parquet")).to_pylist()}
+    first = {}
+    for r in sorted(man, key=lambda r: (r["requested_at"], r["request_id"])):
+        if r["dest"] is not None:
+            first.setdefault(r["dest"], r["request_id"])
+    rows = set()
+    for r in man:
+        rid, url, dest = r["request_id"], r["url"], r["dest"]
+        ok_to_run = dest is not None and first[dest] == rid and url in objs
+        if r["kind"] == "file":
+            if not ok_to_run:
+                rows.add((rid, url, None, None, None, None, "error"))
+                continue
+            data = objs[url]
+            for suffix, fn in ((".bz2", bz2.decompress), (".gz", gzip.decompress), (".deflate", zlib.decompress)):
+                if dest.endswith(suffix):
+                    try:
+                        out = fn(data)
+                        rows.add((rid, url, None, dest[: -len(suffix)], len(out), _md5(out), "ok"))
+                    except Exception:
+                        rows.add((rid, url, None, None, None, None, "error"))
+                    break
+            else:
+                rows.add((rid, url, None, dest, len(data), _md5(data), "no_codec"))
+        elif r["kind"] == "archive":
+            if not ok_to_run:
+                rows.add((rid, url, None, None, None, None, "error"))
+                continue
+            try:
+                with zipfile.ZipFile(io.BytesIO(objs[url])) as zf:
+                    last = {i.filename: i for i in zf.infolist() if not i.filename.endswith("/")}
+                    parent = posixpath.dirname(dest)
+                    for name, info in last.items():
+                        target = posixpath.normpath(posixpath.join(parent, name))
+                        if name.startswith("/") or not target.startswith(parent + "/"):
+                            rows.add((rid, url, name, None, None, None, "error"))
+                        else:
+                            data = zf.read(info)
+                            rows.add((rid, url, name, target, len(data), _md5(data), "ok"))
+            except zipfile.BadZipFile:
+                rows.add((rid, url, None, None, None, None, "error"))
+    return rows
+
+
+def test_resume_from_scratch_matches_the_model(spark, data_dir, tmp_folder):
+    tables = os.path.join(data_dir, "sf0.01")
+    manifest = spark.read.parquet(os.path.join(tables, "fetch_manifest.parquet"))
+    objects = spark.read.parquet(os.path.join(tables, "remote_objects.parquet"))
+    got = ingest.ingest_resume(manifest, objects, os.path.join(tmp_folder, "s"), os.path.join(tmp_folder, "st"))
+    cols = ["request_id", "url", "member", "path", "n_bytes", "md5", "status"]
+    assert {tuple(r) for r in got.select(*cols).collect()} == _model_ingest(tables)
