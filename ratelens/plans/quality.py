@@ -167,3 +167,43 @@ def write_rejected_requests(manifest: DataFrame, path: str) -> None:
     """Write requests with a problem, and the problem, as a Parquet side table."""
     checked = validate_manifest(manifest)
     manifest.join(checked.where(F.col("problem").isNotNull()), "request_id").write.mode("errorifexists").parquet(path)
+
+
+def quarantine_review_texts(texts: DataFrame, review_lines: DataFrame) -> DataFrame:
+    """Every review text line with a reason it cannot feed the text jobs, or null.
+
+    Reasons, first that applies: 'no_review' when the review id has no row in
+    the current review table, 'no_tokens' when the line holds no token.
+    Current review ids are reduced to one row per id before the join, so the
+    check costs one shuffle of ids.
+    """
+    from ratelens.functions.text import token_count
+    from ratelens.plans.reviews import review_upsert
+
+    known = review_upsert(review_lines).select("review_id").withColumn("_known", F.lit(True))
+    joined = texts.join(known, "review_id", "left")
+    reason = F.when(F.col("_known").isNull(), F.lit("no_review")).when(token_count("text") == 0, F.lit("no_tokens"))
+    return joined.select("review_id", "line_no", reason.alias("reason")).withColumn(
+        "quarantined", F.col("reason").isNotNull()
+    )
+
+
+def quarantine_review_texts_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_review_texts(read_table(spark, tables_dir, "review_texts"), read_table(spark, tables_dir, "review_lines"))
+
+
+def _quarantine_review_texts_sql() -> str:
+    from ratelens.plans.reviews import REVIEW_UPSERT_SQL
+
+    return (
+        "WITH cur AS (" + REVIEW_UPSERT_SQL.strip() + ")\n"
+        + r"""SELECT t.review_id, t.line_no,
+       CASE WHEN t.review_id NOT IN (SELECT review_id FROM cur) THEN 'no_review'
+            WHEN len(regexp_extract_all(t.text, '[^ \t\n\r\f]+')) = 0 THEN 'no_tokens' END AS reason,
+       (t.review_id NOT IN (SELECT review_id FROM cur) OR len(regexp_extract_all(t.text, '[^ \t\n\r\f]+')) = 0) AS quarantined
+FROM review_texts t"""
+    )
+
+
+# Review text lines labelled with their quarantine reason, as reference SQL.
+QUARANTINE_REVIEW_TEXTS_SQL = _quarantine_review_texts_sql()
