@@ -30,4 +30,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     decompressed by suffix. Large files are split across tasks, so no line
     number is assigned; the Parquet line tables carry one.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("source_file"), "value")
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), "value")
