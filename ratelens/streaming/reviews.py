@@ -131,10 +131,10 @@ def run_daily_review_counts(
 
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     table = counts.read()
-    newest = read_stored(spark, progress_dir)
-    horizon = utc_date(F.col("newest"))
+    newest = read_stored(spark, progress_dir).first()["newest"]
+    horizon = utc_date(F.lit(newest).cast("timestamp"))
     released = F.date_add(F.col("day"), 8) <= horizon
-    return table.crossJoin(F.broadcast(newest)).select("business_id", "day", "n_lines", released.alias("released"))
+    return table.select("business_id", "day", "n_lines", released.alias("released"))
 
 
 def streaming_daily_review_counts_in(spark: SparkSession, tables_dir: str) -> DataFrame:
