@@ -55,13 +55,7 @@ def read_pos_dictionary(dictionary_lines: DataFrame) -> DataFrame:
 
 
 def dictionary_lines_from_text(spark, path: str) -> DataFrame:
-    """``line_no, value`` from a dictionary text file (LF, CR or CRLF line ends).
+    """``line_no, value`` from dictionary text files (LF, CR or CRLF line ends)."""
+    from ratelens.sources.tables import read_lines
 
-    The dictionary is a side file of bounded size, read whole so that line
-    numbers follow the file order exactly; a final line ending does not start
-    another line.
-    """
-    whole = spark.read.text(path, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "(\\r\\n|\\r|\\n)\\z", "")
-    lines = whole.where(F.length("value") > 0).select(F.posexplode(F.split(body, "\\r\\n|\\r|\\n", -1)).alias("pos", "value"))
-    return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    return read_lines(spark, path).select(F.col("line_no").cast("int").alias("line_no"), "value")

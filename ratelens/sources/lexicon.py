@@ -17,9 +17,11 @@ def read_lexicon(lexicon_lines: DataFrame) -> DataFrame:
 
 
 def lexicon_from_texts(spark, paths_by_label: dict[str, str]) -> DataFrame:
-    """Build ``lexicon_lines`` (list_name, value) from one text file per label."""
+    """Build ``lexicon_lines`` (list_name, line_no, value) from one text file per label."""
+    from ratelens.sources.tables import read_lines
+
     frames = [
-        spark.read.text(path).select(F.lit(label).alias("list_name"), F.col("value"))
+        read_lines(spark, path).select(F.lit(label).alias("list_name"), F.col("line_no").cast("int"), F.col("value"))
         for label, path in sorted(paths_by_label.items())
     ]
     out = frames[0]

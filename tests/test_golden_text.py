@@ -103,3 +103,26 @@ def test_lexicon_from_text_files(spark, tmp_folder):
         f.write(b"bad\nsharp\n")
     got = sorted(tuple(r) for r in read_lexicon(lexicon_from_texts(spark, {"positive": pos, "negative": neg})).collect())
     assert got == [("bad", "negative"), ("good", "positive"), ("sharp", "negative"), ("sharp", "positive")]
+
+
+def test_read_lines_numbers_split_files(spark, tmp_folder):
+    import os
+
+    from ratelens.sources.tables import read_lines
+
+    path = os.path.join(tmp_folder, "big.txt")
+    # Made-up lines for the test, with all three line endings.
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
+    ends = ["\n", "\r\n", "\r"]
+    with open(path, "w", newline="") as f:
+        for i, line in enumerate(lines):
+            f.write(line + ends[i % 3])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_lines(spark, path)
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
