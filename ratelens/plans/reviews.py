@@ -1,7 +1,7 @@
 """Review jobs: rankings, the current review table and per-business statistics.
 
 ``review_lines`` rows are raw feed lines (``value``) with their storage columns
-``source_file``, ``line_no``, ``written_at`` and ``landed_at``. The reference
+``source_file``, ``line_no``, ``written_at`` and ``landed_at``. The feed's
 counting rules keep every 4-field line (header and re-sent lines included); the
 *current* review table keeps the latest landed version of each review id.
 
@@ -37,7 +37,7 @@ WITH {REVIEW_FIELDS_SQL}
 SELECT source_file, line_no, written_at, landed_at, review_id, user_id, business_id, rating, rating_text FROM review"""
 
 
-# ---------------------------------------------------------------- reference counting rules
+# ---------------------------------------------------------------- every kept feed line counts
 
 
 def mean_rating_by_business(lines: DataFrame) -> DataFrame:
