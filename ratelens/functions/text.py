@@ -27,8 +27,14 @@ def token_count(col: str | Column) -> Column:
 
 
 def utf16_length(col: str | Column) -> Column:
-    """Length in UTF-16 code units: a character outside the BMP counts 2."""
-    return (F.octet_length(F.encode(as_col(col), "UTF-16BE")) / 2).cast("int")
+    """Length in UTF-16 code units: a character outside the BMP counts 2.
+
+    ASCII text (as many bytes as characters) takes a fast path; only other
+    text is encoded to count its units.
+    """
+    c = as_col(col)
+    encoded = (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
+    return F.when(F.octet_length(c) == F.length(c), F.length(c)).otherwise(encoded)
 
 
 def is_palindrome(col: str | Column) -> Column:
