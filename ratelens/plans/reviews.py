@@ -109,11 +109,11 @@ def reduce_reviews(versions: DataFrame) -> DataFrame:
     """Latest version per review id by (landed_at, source_file, line_no), with its version count.
 
     Exact copies of a line (same source_file and line_no) collapse into one
-    version first. Both aggregation steps group by ``review_id`` first, so the
-    input is shuffled once.
+    version first, inside each task before any shuffle, so even a line copied
+    many times moves as one row per task; the versions are then reduced per
+    review id.
     """
-    by_review = versions.repartition("review_id")
-    one_per_line = by_review.groupBy("review_id", "source_file", "line_no").agg(
+    one_per_line = versions.groupBy("review_id", "source_file", "line_no").agg(
         F.max(F.struct("landed_at", "user_id", "business_id", "rating", "rating_text", "written_at")).alias("_v")
     )
     latest = F.max(
