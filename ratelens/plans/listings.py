@@ -298,35 +298,56 @@ WITH {LISTING_FIELDS_SQL}, {CURRENT_LISTING_SQL}
 SELECT business_id, address, categories, updated_at, first_seen FROM listing_current"""
 
 
-def business_address_history(lines: DataFrame) -> DataFrame:
-    """Validity intervals of each business's (address, categories).
-
-    Per business and load time the last line (by source_file, line_no) is the
-    observation; consecutive equal observations form one version, and a version
-    is valid until the next one starts. The window runs per business over one
-    row per snapshot, so its size is bounded by the number of snapshots.
-    """
-    obs = (
+def history_observations(lines: DataFrame) -> DataFrame:
+    """Per business and load time, the address and categories of its last line (by source_file, line_no)."""
+    return (
         used_listing_rows(lines)
         .groupBy("business_id", "loaded_at")
         .agg(F.max(F.struct("source_file", "line_no", "address", "categories")).alias("_o"))
-        .select("business_id", "loaded_at", "_o.address", "_o.categories")
+        .select("business_id", "loaded_at", "_o.source_file", "_o.line_no", "_o.address", "_o.categories")
+    )
+
+
+def reduce_observations(observations: DataFrame) -> DataFrame:
+    """Keep one observation per (business_id, loaded_at): the largest (source_file, line_no)."""
+    return (
+        observations.groupBy("business_id", "loaded_at")
+        .agg(F.max(F.struct("source_file", "line_no", "address", "categories")).alias("_o"))
+        .select("business_id", "loaded_at", "_o.source_file", "_o.line_no", "_o.address", "_o.categories")
     )
+
+
+def history_from_observations(observations: DataFrame) -> DataFrame:
+    """Validity intervals: consecutive equal (address, categories) observations form one version.
+
+    The window runs per business over one row per load time, so its size is
+    bounded by the number of snapshots, not by how many lines a business has.
+    """
     w = Window.partitionBy("business_id").orderBy("loaded_at")
     prev_a = F.lag("address").over(w)
     prev_c = F.lag("categories").over(w)
     changed = prev_a.isNull() | ~(prev_a.eqNullSafe(F.col("address")) & prev_c.eqNullSafe(F.col("categories")))
-    starts = obs.withColumn("_start", changed).where("_start")
-    w2 = Window.partitionBy("business_id").orderBy("loaded_at")
+    starts = observations.withColumn("_start", changed).where("_start")
     return starts.select(
         "business_id",
         "address",
         "categories",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w2).alias("valid_to"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def business_address_history(lines: DataFrame) -> DataFrame:
+    """Validity intervals of each business's (address, categories).
+
+    Per business and load time the last line (by source_file, line_no) is the
+    observation; consecutive equal observations form one version, and a version
+    is valid until the next one starts. Absence from a snapshot does not end a
+    version.
+    """
+    return history_from_observations(history_observations(lines))
+
+
 def business_address_history_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return business_address_history(_lines(spark, tables_dir))
 
@@ -352,3 +373,41 @@ SELECT business_id, address, categories, loaded_at AS valid_from,
        lead(loaded_at) OVER (PARTITION BY business_id ORDER BY loaded_at) AS valid_to,
        lead(loaded_at) OVER (PARTITION BY business_id ORDER BY loaded_at) IS NULL AS is_current
 FROM starts"""
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def apply_listing_snapshot(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Merge snapshot lines into the stored current-listing table at ``table_dir``.
+
+    The merge writes the table's next committed version; applying a snapshot
+    twice, or snapshots in any order, gives the same table. Returns the
+    listing view of the new version.
+    """
+    from ratelens.operators.stored import read_stored, write_stored
+
+    merged = merge_listing_snapshot(read_stored(spark, table_dir), lines)
+    stored = spark.read.parquet(write_stored(merged, table_dir))
+    return stored.select("business_id", "address", "categories", "updated_at", "first_seen")
+
+
+def apply_history_snapshot(spark: SparkSession, state_dir: str, lines: DataFrame) -> DataFrame:
+    """Add snapshot lines to the stored address history under ``state_dir``.
+
+    The per-load observations are kept as a stored table (``observations``),
+    so a snapshot that arrives late still lands in the right place; the
+    history (``history``) is rebuilt from them, closing a version where the
+    next observation differs. Repeats and order change nothing.
+    """
+    import posixpath
+
+    from ratelens.operators.stored import read_stored, write_stored
+
+    obs_dir = posixpath.join(state_dir, "observations")
+    previous = read_stored(spark, obs_dir)
+    new = history_observations(lines)
+    merged = reduce_observations(new if previous is None else previous.unionByName(new))
+    observations = spark.read.parquet(write_stored(merged, obs_dir))
+    history = history_from_observations(observations)
+    return spark.read.parquet(write_stored(history, posixpath.join(state_dir, "history")))

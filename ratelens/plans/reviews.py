@@ -410,3 +410,18 @@ def approx_median_rating(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def approx_median_rating_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_median_rating(_lines(spark, tables_dir))
+
+
+def apply_review_file(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Merge one landed feed file (or any set of lines) into the stored review table.
+
+    The stored table keeps each review's current line and the set of its
+    version keys (source_file, line_no), so replaying a file changes nothing
+    and files may arrive in any order. Returns the review-table view of the
+    new committed version.
+    """
+    from ratelens.operators.stored import read_stored, write_stored
+    from ratelens.streaming.reviews import merge_review_lines, review_table_view
+
+    merged = merge_review_lines(read_stored(spark, table_dir), lines)
+    return review_table_view(spark.read.parquet(write_stored(merged, table_dir)))

@@ -108,3 +108,32 @@ def test_missing_segment_can_fail_the_job(spark):
 
     with pytest.raises(Exception, match="no second comma-separated piece"):
         listings.top_address_segments(lines(spark), on_error="fail").collect()
+
+
+def test_stored_tables_ignore_repeats_and_order(spark, sf0001, tmp_folder):
+    import os
+
+    from ratelens.plans import reviews
+    from ratelens.testing.compare import same_rows
+
+    blines = spark.read.parquet(os.path.join(sf0001, "business_lines.parquet"))
+    files = [r.source_file for r in blines.select("source_file").distinct().orderBy("source_file").collect()]
+    order = files[::-1] + files[:2]
+    table, state = os.path.join(tmp_folder, "listings"), os.path.join(tmp_folder, "history")
+    for f in order:
+        part = blines.where(blines.source_file == f)
+        current = listings.apply_listing_snapshot(spark, table, part)
+        history = listings.apply_history_snapshot(spark, state, part)
+    ok, msg = same_rows([tuple(r) for r in current.collect()], [tuple(r) for r in listings.business_upsert(blines).collect()])
+    assert ok, msg
+    ok, msg = same_rows([tuple(r) for r in history.collect()], [tuple(r) for r in listings.business_address_history(blines).collect()])
+    assert ok, msg
+
+    rlines = spark.read.parquet(os.path.join(sf0001, "review_lines.parquet"))
+    rfiles = [r.source_file for r in rlines.select("source_file").distinct().orderBy("source_file").collect()]
+    rtable = os.path.join(tmp_folder, "reviews")
+    chunks = [rfiles[i::3] for i in range(3)]
+    for chunk in chunks[::-1] + chunks[:1]:
+        stored = reviews.apply_review_file(spark, rtable, rlines.where(rlines.source_file.isin(chunk)))
+    ok, msg = same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in reviews.review_upsert(rlines).collect()])
+    assert ok, msg
