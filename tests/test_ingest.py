@@ -53,6 +53,7 @@ def test_ingest_compressed_statuses(spark, tmp_folder):
         ("https://h/c.txt.deflate", zlib.compress(TEXT)),
         ("https://h/d.tar.gz", gzip.compress(TAR_BYTES)),
         ("https://h/plain.txt", TEXT),
+        # Deliberately truncated stream, made up for the test.
         ("https://h/bad.txt.bz2", bz2.compress(TEXT * 50)[:40]),
     ])
     manifest = _manifest(spark, [
@@ -86,6 +87,7 @@ def test_ingest_compressed_statuses(spark, tmp_folder):
 def test_ingest_archives_members(spark, tmp_folder):
     good = _zip([("d/", b""), ("d/a.txt", b"alpha"), ("e", b""), ("in.zip", _zip([("x", b"x")])), ("twice", b"one"), ("twice", b"two")])
     evil = _zip([("ok.txt", b"fine"), ("../escape.txt", b"bad")])
+    # The escaping member name and the non-ZIP bytes are made up for the test.
     objects = _objects(spark, [("https://h/good.zip", good), ("https://h/evil.zip", evil), ("https://h/junk.zip", b"not a zip")])
     manifest = _manifest(spark, [
         ("archive", "https://h/good.zip", "/arc/g/good.zip"),
