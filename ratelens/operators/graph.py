@@ -83,9 +83,13 @@ def random_walk_scores(
     base = F.lit((1.0 - damping) / n)
     small_right = n_right <= broadcast_rows
 
+    n_edges = left_deg.agg(F.sum("degree")).first()[0]
+
     def scored(deg: DataFrame, key: str, incoming: DataFrame | None) -> DataFrame:
         if incoming is None:
-            return deg.select(F.col(key).alias("node"), "degree", F.lit(1.0 / n).alias("score"))
+            # Start from the walk without restarts (score proportional to degree), which
+            # sums to 1 and is closer to the answer than a uniform start.
+            return deg.select(F.col(key).alias("node"), "degree", (F.col("degree") / F.lit(2.0 * n_edges)).alias("score"))
         joined = deg.join(incoming, key, "left")
         return joined.select(
             F.col(key).alias("node"), "degree", (base + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
