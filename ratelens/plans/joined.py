@@ -243,3 +243,53 @@ FROM listing_current l LEFT JOIN s ON l.business_id = s.business_id LEFT JOIN w
 
 # Per-listing summary as reference SQL.
 BUSINESS_REVIEW_SUMMARY_SQL = _business_review_summary_sql()
+
+
+def business_category_trends(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
+    """Per business category and UTC month of writing: reviewed businesses, reviews and mean rating.
+
+    Current star reviews with a written time are first reduced to one row per
+    business and month; each current listing's distinct categories are then
+    joined to those rows, so a busy business or category never moves its
+    reviews through the join.
+    """
+    from ratelens.functions.time import utc_month
+
+    monthly = (
+        current_reviews(review_lines)
+        .where(F.col("written_at").isNotNull())
+        .groupBy("business_id", utc_month("written_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    )
+    cats = business_upsert(business_lines).select(
+        "business_id", F.explode(F.array_distinct(category_array("categories"))).alias("category")
+    )
+    joined = cats.join(monthly, "business_id")
+    return joined.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.sum("n").alias("n_reviews"),
+        (F.sum("s") / F.sum("n")).alias("avg_rating"),
+    )
+
+
+def business_category_trends_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_category_trends(*_tables(spark, tables_dir))
+
+
+# Category trends as reference SQL.
+BUSINESS_CATEGORY_TRENDS_SQL = (
+    _BOTH_SQL
+    + """,
+cat AS (
+  SELECT DISTINCT business_id, category FROM (
+    SELECT business_id, unnest(string_split(categories[6:-2], ', ')) AS category FROM listing_current
+    WHERE starts_with(categories, 'List(') AND ends_with(categories, ')') AND length(categories) >= 6
+  ) WHERE category <> ''
+),
+m AS (
+  SELECT business_id, CAST(date_trunc('month', timezone('UTC', written_at)) AS DATE) AS month, rating
+  FROM star_review WHERE written_at IS NOT NULL
+)
+SELECT category, month, count(DISTINCT c.business_id) AS n_businesses, count(*) AS n_reviews, avg(rating) AS avg_rating
+FROM cat c JOIN m ON c.business_id = m.business_id GROUP BY category, month"""
+)
