@@ -22,7 +22,7 @@ from ratelens.plans.ingest import (
     _archive_ingest_batches,
     _as_status,
     _file_ingest_batches,
-    _spread,
+    _to_workers,
     fetch,
 )
 from ratelens.sources.tables import read_table, table_path
@@ -67,8 +67,8 @@ def run_streaming_ingest(
         admitted, new_claims = _admit_against(earlier, batch)
         admitted = admitted.cache()
         got = fetch(admitted, objects).select("request_id", "url", "dest", "content", "admit_error", "kind")
-        files = _spread(got.where(F.col("kind") == "file").drop("kind"))
-        archives = _spread(got.where(F.col("kind") == "archive").drop("kind"))
+        files = _to_workers(got.where(F.col("kind") == "file").drop("kind"))
+        archives = _to_workers(got.where(F.col("kind") == "archive").drop("kind"))
         rows = _as_status(files.mapInPandas(_file_ingest_batches(root), FILE_STATUS_SCHEMA)).unionByName(
             archives.mapInPandas(_archive_ingest_batches(root), ARCHIVE_STATUS_SCHEMA)
         )
