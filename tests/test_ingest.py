@@ -7,7 +7,7 @@ import io
 import os
 import zipfile
 import zlib
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
@@ -20,7 +20,7 @@ def _objects(spark, items):
 
 def _manifest(spark, rows):
     return spark.createDataFrame(
-        [(i + 1, kind, url, dest, datetime(2020, 1, 1, 0, 0, i)) for i, (kind, url, dest) in enumerate(rows)],
+        [(i + 1, kind, url, dest, datetime(2020, 1, 1) + timedelta(seconds=i)) for i, (kind, url, dest) in enumerate(rows)],
         "request_id long, kind string, url string, dest string, requested_at timestamp",
     )
 
@@ -234,3 +234,37 @@ def test_resume_from_scratch_matches_the_model(spark, data_dir, tmp_folder):
     got = ingest.ingest_resume(manifest, objects, os.path.join(tmp_folder, "s"), os.path.join(tmp_folder, "st"))
     cols = ["request_id", "url", "member", "path", "n_bytes", "md5", "status"]
     assert {tuple(r) for r in got.select(*cols).collect()} == _model_ingest(tables)
+
+
+def test_pack_then_ingest_round_trip(spark, data_dir, tmp_folder):
+    """Documents packed into compressed files and archives come back byte for byte."""
+    docs = pq.read_table(os.path.join(data_dir, "sf0.001", "documents.parquet"), columns=["doc_id", "text", "source"]).to_pylist()
+    codecs = [(".bz2", bz2.compress), (".gz", gzip.compress), (".deflate", zlib.compress)]
+    objects, requests, expected = [], [], {}
+    for d in docs:
+        data = d["text"].encode("utf-8")
+        suffix, pack = codecs[d["doc_id"] % 3]
+        url = f"https://docs.example/{d['doc_id']}.txt{suffix}"
+        objects.append((url, pack(data)))
+        requests.append(("file", url, f"/rt/files/{d['doc_id']}.txt{suffix}"))
+        expected[f"/rt/files/{d['doc_id']}.txt"] = (len(data), _md5(data))
+    by_source = {}
+    for d in docs:
+        by_source.setdefault(d["source"] or "none", []).append(d)
+    for source, group in by_source.items():
+        url = f"https://docs.example/{source}.zip"
+        objects.append((url, _zip([(f"{d['doc_id']}.txt", d["text"].encode("utf-8")) for d in group])))
+        requests.append(("archive", url, f"/rt/zip/{source}/{source}.zip"))
+        for d in group:
+            data = d["text"].encode("utf-8")
+            expected[f"/rt/zip/{source}/{d['doc_id']}.txt"] = (len(data), _md5(data))
+    manifest, objs = _manifest(spark, requests), _objects(spark, objects)
+    root, status_dir = os.path.join(tmp_folder, "storage"), os.path.join(tmp_folder, "status")
+    first = ingest.ingest_resume(manifest, objs, root, status_dir)
+    got = {r.path: (r.n_bytes, r.md5) for r in first.collect()}
+    assert got == expected and {r.status for r in first.collect()} == {"ok"}
+    for path, (n, md5) in expected.items():
+        with open(root + path, "rb") as f:
+            assert _md5(f.read()) == md5
+    again = ingest.ingest_resume(manifest, objs, root, status_dir)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
