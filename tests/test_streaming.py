@@ -93,3 +93,25 @@ def test_daily_counts_drop_late_lines(spark, sf0001, tmp_folder):
     assert total == on_time
     late = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(tmp_folder, "state", "late"))
     assert late.count() == parsed.count() - on_time
+
+
+def test_streaming_ingest_restart_fetches_each_request_once(spark, sf0001, tmp_folder):
+    from ratelens.plans import ingest
+    from ratelens.streaming import ingest as stream_ingest
+
+    manifest = spark.read.parquet(os.path.join(sf0001, "fetch_manifest.parquet"))
+    objects = spark.read.parquet(os.path.join(sf0001, "remote_objects.parquet"))
+    feed = _feed_folder(spark, manifest, "requested_at", tmp_folder, parts=3)
+    partial = os.path.join(tmp_folder, "partial")
+    os.makedirs(partial)
+    names = sorted(os.listdir(feed))
+    os.link(os.path.join(feed, names[0]), os.path.join(partial, names[0]))
+    storage, state = os.path.join(tmp_folder, "storage"), os.path.join(tmp_folder, "state")
+    stream_ingest.run_streaming_ingest(spark, partial, objects, storage, state, max_files=1)
+    for name in names[1:]:
+        os.link(os.path.join(feed, name), os.path.join(partial, name))
+    got = stream_ingest.run_streaming_ingest(spark, partial, objects, storage, state, max_files=1)
+    batch = ingest.ingest_resume(manifest, objects, os.path.join(tmp_folder, "s2"), os.path.join(tmp_folder, "st2"))
+    cols = ["request_id", "url", "member", "path", "n_bytes", "md5", "status"]
+    assert got.count() == got.select("request_id", "member").distinct().count()
+    _same(got.select(*cols), batch.select(*cols))
