@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows_at_most: DataFrame | None = None
+) -> DataFrame:
     """``broadcast(side)`` when it has at most ``max_rows`` rows, else ``side`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side table turns out to be large.
+    the side table turns out to be large. ``rows_at_most`` may name an input
+    with at least as many rows as ``side`` (the raw table it is derived from
+    by filters, distinct or grouping); counting that input is cheaper, since
+    a plain Parquet count comes from file footers.
     """
-    n = side.limit(max_rows + 1).count()
+    bound = rows_at_most if rows_at_most is not None else side
+    n = bound.limit(max_rows + 1).count()
     return F.broadcast(side) if n <= max_rows else side
