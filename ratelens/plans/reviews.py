@@ -113,19 +113,13 @@ def reduce_reviews(versions: DataFrame) -> DataFrame:
     many times moves as one row per task; the versions are then reduced per
     review id.
     """
-    one_per_line = versions.groupBy("review_id", "source_file", "line_no").agg(
-        F.max(F.struct("landed_at", "user_id", "business_id", "rating", "rating_text", "written_at")).alias("_v")
-    )
+    # Rows sharing (source_file, line_no) are copies, so a hash distinct collapses them.
+    one_per_line = versions.select(
+        "review_id", "source_file", "line_no", "landed_at", "user_id", "business_id", "rating", "rating_text", "written_at"
+    ).distinct()
     latest = F.max(
         F.struct(
-            F.col("_v.landed_at").alias("landed_at"),
-            "source_file",
-            "line_no",
-            F.col("_v.user_id").alias("user_id"),
-            F.col("_v.business_id").alias("business_id"),
-            F.col("_v.rating").alias("rating"),
-            F.col("_v.rating_text").alias("rating_text"),
-            F.col("_v.written_at").alias("written_at"),
+            "landed_at", "source_file", "line_no", "user_id", "business_id", "rating", "rating_text", "written_at"
         )
     ).alias("_c")
     agg = one_per_line.groupBy("review_id").agg(latest, F.count(F.lit(1)).alias("n_versions"))
