@@ -24,8 +24,13 @@ def stream_table(spark: SparkSession, path: str, like: DataFrame | None = None,
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, local = filesystem(path)
-    if fs.get_file_info(local).type == pafs.FileType.File:
+    try:
+        fs, local = filesystem(path)
+        is_file = fs.get_file_info(local).type == pafs.FileType.File
+    except (OSError, ValueError):
+        # Storage without a Python client here (e.g. HDFS without libhdfs): treat as a folder.
+        is_file = False
+    if is_file:
         # The file source watches folders; a single file is watched through its folder.
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
