@@ -27,7 +27,8 @@ from ratelens.plans.ingest import (
 )
 from ratelens.sources.tables import read_table, table_path
 from ratelens.streaming.mergelog import MergeLog
-from ratelens.streaming.runner import run_to_end, stream_table, version_committed
+from ratelens.operators.stored import committed_attempts, version_committed, write_stored
+from ratelens.streaming.runner import run_to_end, stream_table
 
 
 def _first_claims(rows: DataFrame) -> DataFrame:
@@ -73,11 +74,14 @@ def run_streaming_ingest(
             archives.mapInPandas(_archive_ingest_batches(root), ARCHIVE_STATUS_SCHEMA)
         )
         claims.add(new_claims, batch_id)
-        rows.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(f"{status_dir}/v{version:06d}")
+        write_stored(rows.select(*STATUS_COLUMNS), status_dir, version=version)
         admitted.unpersist()
 
     run_to_end(stream_table(spark, manifest_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
-    return spark.read.option("recursiveFileLookup", "true").parquet(status_dir).select(*STATUS_COLUMNS)
+    paths = sorted(committed_attempts(status_dir, "v").values())
+    if not paths:
+        return spark.createDataFrame([], ARCHIVE_STATUS_SCHEMA)
+    return spark.read.parquet(*paths).select(*STATUS_COLUMNS)
 
 
 def streaming_ingest_in(spark: SparkSession, tables_dir: str) -> DataFrame:

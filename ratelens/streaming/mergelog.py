@@ -13,33 +13,11 @@ needs order independence.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelens.operators.files import filesystem
-
-
-def _committed(path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(path)
-    return fs.get_file_info(posixpath.join(base, "_SUCCESS")).type == pafs.FileType.File
-
-
-def _ids(folder: str, prefix: str) -> list[int]:
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(folder)
-    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    out = []
-    for info in infos:
-        name = posixpath.basename(info.path)
-        if info.type == pafs.FileType.Directory and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if _committed(info.path):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+from ratelens.operators.stored import committed_attempts, new_attempt_path
 
 
 class MergeLog:
@@ -51,28 +29,25 @@ class MergeLog:
         self.reduce = reduce
         self.compact_every = compact_every
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/batches/b={batch_id:09d}"
-
-    def _base_path(self, upto: int) -> str:
-        return f"{self.root}/base/upto={upto:09d}"
-
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's reduced rows (once per batch id), compacting now and then."""
-        path = self._batch_path(batch_id)
-        if not _committed(path):
-            rows.write.mode("overwrite").parquet(path)
-        if (batch_id + 1) % self.compact_every == 0 and not _committed(self._base_path(batch_id)):
+        batches = f"{self.root}/batches"
+        if batch_id not in committed_attempts(batches, "b="):
+            rows.write.mode("errorifexists").parquet(new_attempt_path(batches, "b=", batch_id, 9))
+        bases = f"{self.root}/base"
+        if (batch_id + 1) % self.compact_every == 0 and batch_id not in committed_attempts(bases, "upto="):
             table = self.read(upto=batch_id)
             if table is not None:
-                table.write.mode("overwrite").parquet(self._base_path(batch_id))
+                table.write.mode("errorifexists").parquet(new_attempt_path(bases, "upto=", batch_id, 9))
 
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The reduced table over all committed batches (up to ``upto``), or None if empty."""
-        bases = [b for b in _ids(f"{self.root}/base", "upto=") if upto is None or b <= upto]
-        start = bases[-1] if bases else -1
-        batches = [b for b in _ids(f"{self.root}/batches", "b=") if b > start and (upto is None or b <= upto)]
-        paths = ([self._base_path(start)] if bases else []) + [self._batch_path(b) for b in batches]
+        bases = {b: p for b, p in committed_attempts(f"{self.root}/base", "upto=").items() if upto is None or b <= upto}
+        start = max(bases) if bases else -1
+        batches = committed_attempts(f"{self.root}/batches", "b=")
+        paths = ([bases[start]] if bases else []) + [
+            p for b, p in sorted(batches.items()) if b > start and (upto is None or b <= upto)
+        ]
         if not paths:
             return None
         return self.reduce(self.spark.read.parquet(*paths))

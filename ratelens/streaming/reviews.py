@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.time import seconds_between, utc_date
 from ratelens.operators.ranking import top_k
-from ratelens.operators.stored import read_stored
+from ratelens.operators.stored import read_stored, version_committed, write_stored
 from ratelens.operators.workspace import scratch_dir
 from ratelens.plans.reviews import LATE_AFTER_SECONDS, REVIEW_UPSERT_SQL, review_versions
 from ratelens.plans.sql_parts import REVIEW_FIELDS_SQL
 from ratelens.sources.reviews import HEADER, parse_reviews
 from ratelens.sources.tables import table_path
 from ratelens.streaming.mergelog import MergeLog
-from ratelens.streaming.runner import DEFAULT_DELAY, run_to_end, stream_table, version_committed
+from ratelens.streaming.runner import DEFAULT_DELAY, run_to_end, stream_table
 
 
 def review_feed(spark: SparkSession, path: str, max_files: int | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -63,7 +63,7 @@ def run_review_means(
         means.add(batch_means(batch), batch_id)
         if publish_top and not version_committed(top_dir, batch_id + 1):
             top = top_rated_of(means_view(means.read(upto=batch_id)), publish_top)
-            top.write.mode("overwrite").parquet(f"{top_dir}/v{batch_id + 1:06d}")
+            write_stored(top, top_dir, version=batch_id + 1)
 
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     return means_view(means.read())
@@ -120,14 +120,14 @@ def run_daily_review_counts(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not version_committed(late_dir, batch_id + 1):
-            late_lines(batch).write.mode("overwrite").parquet(f"{late_dir}/v{batch_id + 1:06d}")
+            write_stored(late_lines(batch), late_dir, version=batch_id + 1)
         counts.add(batch_daily(batch), batch_id)
         if not version_committed(progress_dir, batch_id + 1):
             prev = read_stored(spark, progress_dir)
             seen = batch.agg(F.max("landed_at").alias("newest"))
             if prev is not None:
                 seen = prev.unionByName(seen).agg(F.max("newest").alias("newest"))
-            seen.write.mode("overwrite").parquet(f"{progress_dir}/v{batch_id + 1:06d}")
+            write_stored(seen, progress_dir, version=batch_id + 1)
 
     run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     table = counts.read()

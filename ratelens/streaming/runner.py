@@ -37,14 +37,6 @@ def stream_table(spark: SparkSession, path: str, like: DataFrame | None = None,
     return reader.parquet(path)
 
 
-def version_committed(table_dir: str, version: int) -> bool:
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem(table_dir)
-    marker = posixpath.join(base, f"v{version:06d}", "_SUCCESS")
-    return fs.get_file_info(marker).type == pafs.FileType.File
-
-
 def run_to_end(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
