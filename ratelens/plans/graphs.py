@@ -36,7 +36,9 @@ def review_graph_rank(review_lines: DataFrame, damping: float = 0.85, tol: float
     One undirected edge per (user, business) with at least one current star
     review; users and businesses are separate nodes even when their ids match.
     """
-    edges = current_reviews(review_lines).select(F.col("user_id").alias("left"), F.col("business_id").alias("right"))
+    edges = current_reviews(review_lines, ("user_id", "business_id", "rating")).select(
+        F.col("user_id").alias("left"), F.col("business_id").alias("right")
+    )
     scores = random_walk_scores(edges, damping=damping, tol=tol)
     return scores.where(F.col("side") == "right").select(F.col("node").alias("business_id"), "degree", "score")
 

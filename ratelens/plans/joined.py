@@ -28,7 +28,9 @@ _BOTH_SQL = STAR_REVIEWS_SQL + "," + LISTING_FIELDS_SQL + "," + CURRENT_LISTING_
 
 def orphan_reviews(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
     """Business ids that current star reviews point to but no listing line names."""
-    per_business = current_reviews(review_lines).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    per_business = (
+        current_reviews(review_lines, ("business_id", "rating")).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    )
     listed = listing_rows(business_lines).select("business_id").distinct()
     return per_business.join(listed, "business_id", "left_anti")
 
@@ -48,7 +50,7 @@ GROUP BY business_id"""
 
 def businesses_without_reviews(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
     """Current listings with no current star review."""
-    reviewed = current_reviews(review_lines).select("business_id").distinct()
+    reviewed = current_reviews(review_lines, ("business_id", "rating")).select("business_id").distinct()
     listings = business_upsert(business_lines).select("business_id", "address", "categories")
     return listings.join(reviewed, "business_id", "left_anti")
 
@@ -256,7 +258,7 @@ def business_category_trends(business_lines: DataFrame, review_lines: DataFrame)
     from ratelens.functions.time import utc_month
 
     monthly = (
-        current_reviews(review_lines)
+        current_reviews(review_lines, ("business_id", "rating", "written_at"))
         .where(F.col("written_at").isNotNull())
         .groupBy("business_id", utc_month("written_at").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))

@@ -178,9 +178,10 @@ def quarantine_review_texts(texts: DataFrame, review_lines: DataFrame) -> DataFr
     check costs one shuffle of ids.
     """
     from ratelens.functions.text import token_count
-    from ratelens.plans.reviews import review_upsert
+    from ratelens.plans.reviews import review_versions
 
-    known = review_upsert(review_lines).select("review_id").withColumn("_known", F.lit(True))
+    # A review id is in the current table exactly when it has a usable version.
+    known = review_versions(review_lines).select("review_id").distinct().withColumn("_known", F.lit(True))
     joined = texts.join(known, "review_id", "left")
     reason = F.when(F.col("_known").isNull(), F.lit("no_review")).when(token_count("text") == 0, F.lit("no_tokens"))
     return joined.select("review_id", "line_no", reason.alias("reason")).withColumn(

@@ -105,31 +105,26 @@ def review_versions(lines: DataFrame) -> DataFrame:
     return parse_reviews(lines).where((F.col("review_id") != "") & ~is_header())
 
 
-def reduce_reviews(versions: DataFrame) -> DataFrame:
+# Columns a current review row can carry besides its id and times.
+REVIEW_PAYLOAD = ("user_id", "business_id", "rating", "rating_text", "written_at")
+
+
+def reduce_reviews(versions: DataFrame, payload: tuple[str, ...] = REVIEW_PAYLOAD) -> DataFrame:
     """Latest version per review id by (landed_at, source_file, line_no), with its version count.
 
     Exact copies of a line (same source_file and line_no) collapse into one
     version first, inside each task before any shuffle, so even a line copied
     many times moves as one row per task; the versions are then reduced per
-    review id.
+    review id. ``payload`` names the columns to carry: callers that need only
+    a few keep the shuffled rows narrow.
     """
     # Rows sharing (source_file, line_no) are copies, so a hash distinct collapses them.
-    one_per_line = versions.select(
-        "review_id", "source_file", "line_no", "landed_at", "user_id", "business_id", "rating", "rating_text", "written_at"
-    ).distinct()
-    latest = F.max(
-        F.struct(
-            "landed_at", "source_file", "line_no", "user_id", "business_id", "rating", "rating_text", "written_at"
-        )
-    ).alias("_c")
+    one_per_line = versions.select("review_id", "source_file", "line_no", "landed_at", *payload).distinct()
+    latest = F.max(F.struct("landed_at", "source_file", "line_no", *payload)).alias("_c")
     agg = one_per_line.groupBy("review_id").agg(latest, F.count(F.lit(1)).alias("n_versions"))
     return agg.select(
         "review_id",
-        "_c.user_id",
-        "_c.business_id",
-        "_c.rating",
-        "_c.rating_text",
-        "_c.written_at",
+        *[F.col(f"_c.{c}").alias(c) for c in payload],
         F.col("_c.landed_at").alias("updated_at"),
         "n_versions",
     )
@@ -177,14 +172,15 @@ star_review AS (SELECT * FROM review_current WHERE rating IN (1.0, 2.0, 3.0, 4.0
 )
 
 
-def current_reviews(lines: DataFrame) -> DataFrame:
-    """Current reviews whose rating is exactly 1, 2, 3, 4 or 5."""
-    return review_upsert(lines).where(is_star("rating"))
+def current_reviews(lines: DataFrame, payload: tuple[str, ...] = REVIEW_PAYLOAD) -> DataFrame:
+    """Current reviews whose rating is exactly 1, 2, 3, 4 or 5, carrying ``payload`` (rating included)."""
+    cols = payload if "rating" in payload else (*payload, "rating")
+    return reduce_reviews(review_versions(lines), cols).where(is_star("rating"))
 
 
 def business_review_stats(lines: DataFrame) -> DataFrame:
     """Per business id over current star reviews: ``n_reviews``, ``rating_sum``, ``avg_rating``."""
-    return current_reviews(lines).groupBy("business_id").agg(
+    return current_reviews(lines, ("business_id", "rating")).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.sum("rating").alias("rating_sum"),
         F.avg("rating").alias("avg_rating"),
@@ -197,7 +193,7 @@ def business_review_stats(lines: DataFrame) -> DataFrame:
 def rating_distribution(lines: DataFrame) -> DataFrame:
     """Per business: number of current reviews at each star value and their total."""
     stars = [F.count_if(F.col("rating") == float(s)).alias(f"n{s}") for s in range(1, 6)]
-    return current_reviews(lines).groupBy("business_id").agg(*stars, F.count(F.lit(1)).alias("n_reviews"))
+    return current_reviews(lines, ("business_id", "rating")).groupBy("business_id").agg(*stars, F.count(F.lit(1)).alias("n_reviews"))
 
 
 def rating_distribution_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +212,7 @@ FROM star_review GROUP BY business_id"""
 
 def reviewer_stats(lines: DataFrame) -> DataFrame:
     """Per user: current reviews, distinct businesses, mean rating, first and last written time."""
-    return current_reviews(lines).groupBy("user_id").agg(
+    return current_reviews(lines, ("user_id", "business_id", "rating", "written_at")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_distinct("business_id").alias("n_businesses"),
         F.avg("rating").alias("avg_rating"),
@@ -240,7 +236,7 @@ FROM star_review GROUP BY user_id"""
 
 def monthly_mean_rating(lines: DataFrame) -> DataFrame:
     """Per business and UTC month of writing: number and mean of current reviews."""
-    rows = current_reviews(lines).where(F.col("written_at").isNotNull())
+    rows = current_reviews(lines, ("business_id", "rating", "written_at")).where(F.col("written_at").isNotNull())
     return rows.groupBy("business_id", utc_month("written_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating")
     )
@@ -266,7 +262,7 @@ def rolling_mean_rating(lines: DataFrame, days: int = 30) -> DataFrame:
     per business runs over at most one row per calendar day.
     """
     daily = (
-        current_reviews(lines)
+        current_reviews(lines, ("business_id", "rating", "written_at"))
         .where(F.col("written_at").isNotNull())
         .groupBy("business_id", utc_date("written_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
@@ -300,7 +296,7 @@ GROUP BY a.business_id, a.day"""
 def first_last_review(lines: DataFrame) -> DataFrame:
     """Per business: number of current reviews, first and last written time, first review id."""
     written = F.when(F.col("written_at").isNotNull(), F.struct("written_at", "review_id"))
-    agg = current_reviews(lines).groupBy("business_id").agg(
+    agg = current_reviews(lines, ("business_id", "rating", "written_at")).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"),
@@ -396,7 +392,9 @@ def approx_median_rating(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     The estimate is always one of the business's ratings; its rank error is at
     most ``n / accuracy``.
     """
-    finite = review_upsert(lines).where(~F.isnan("rating") & (F.abs("rating") != float("inf")))
+    finite = reduce_reviews(review_versions(lines), ("business_id", "rating")).where(
+        ~F.isnan("rating") & (F.abs("rating") != float("inf"))
+    )
     return finite.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.percentile_approx("rating", 0.5, accuracy).alias("median_est")
     )

@@ -20,7 +20,7 @@ def stratified_review_sample(review_lines: DataFrame, per_stratum: int = 2, seed
     than any other. ``stratum_size`` and ``weight`` (stratum size over sampled
     rows) let readers scale findings back to the whole feed.
     """
-    rows = current_reviews(review_lines).select(
+    rows = current_reviews(review_lines, ("business_id", "user_id", "rating", "written_at")).select(
         "review_id",
         "business_id",
         F.col("rating").cast("int").alias("stars"),

@@ -17,7 +17,7 @@ from ratelens.functions.text import is_palindrome, token_array, token_count, utf
 from ratelens.functions.time import utc_month
 from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import top_k
-from ratelens.plans.reviews import STAR_REVIEWS_SQL, review_upsert
+from ratelens.plans.reviews import STAR_REVIEWS_SQL, reduce_reviews, review_versions
 from ratelens.plans.sql_parts import DICTIONARY_SQL, LEXICON_SQL, TOKENS_SQL
 from ratelens.sources.dictionary import dictionary_entries, read_pos_dictionary
 from ratelens.sources.lexicon import label_flags, read_lexicon
@@ -203,7 +203,8 @@ REVIEW_SENTIMENT_COUNTS_SQL = f"WITH {_REVIEW_SENTIMENT_SQL}\nSELECT * FROM rs"
 def sentiment_by_business(texts: DataFrame, review_lines: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Per business: reviews with text, positive and negative totals, mean star rating."""
     per_review = review_sentiment_counts(texts, lexicon_lines)
-    joined = per_review.join(review_upsert(review_lines).select("review_id", "business_id", "rating"), "review_id")
+    current = reduce_reviews(review_versions(review_lines), ("business_id", "rating"))
+    joined = per_review.join(current.select("review_id", "business_id", "rating"), "review_id")
     return joined.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.sum("n_positive").alias("n_positive"),
@@ -232,7 +233,11 @@ FROM rs JOIN review_current c ON rs.review_id = c.review_id GROUP BY business_id
 def sentiment_by_star(texts: DataFrame, review_lines: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Per star value: reviews with text and mean positive, negative and token counts per review."""
     per_review = review_sentiment_counts(texts, lexicon_lines)
-    stars = review_upsert(review_lines).where(is_star("rating")).select("review_id", F.col("rating").cast("int").alias("stars"))
+    stars = (
+        reduce_reviews(review_versions(review_lines), ("rating",))
+        .where(is_star("rating"))
+        .select("review_id", F.col("rating").cast("int").alias("stars"))
+    )
     joined = per_review.join(stars, "review_id")
     return joined.groupBy("stars").agg(
         F.count(F.lit(1)).alias("n_reviews"),
@@ -263,7 +268,7 @@ def sentiment_by_month(texts: DataFrame, review_lines: DataFrame, lexicon_lines:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     months = (
-        review_upsert(review_lines)
+        reduce_reviews(review_versions(review_lines), ("written_at",))
         .where(F.col("written_at").isNotNull())
         .select("review_id", utc_month("written_at").alias("month"))
     )
