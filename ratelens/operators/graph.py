@@ -15,6 +15,9 @@ from ratelens.operators.joins import DEFAULT_BROADCAST_ROWS
 from ratelens.operators.workspace import ensure_checkpoint_dir
 
 
+EDGES_PER_PARTITION = 2_000_000
+
+
 def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -74,8 +77,10 @@ def random_walk_scores(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_left = _saved(edges.select("left", "right").distinct().repartition(parts, "left"))
+    distinct_edges = _saved(edges.select("left", "right").distinct())
+    # About two million edges per partition, and at least one partition per core.
+    parts = max(spark.sparkContext.defaultParallelism, -(-distinct_edges.count() // EDGES_PER_PARTITION))
+    by_left = _saved(distinct_edges.repartition(parts, "left"))
     left_deg = _saved(by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree")))
     right_deg = _saved(by_left.groupBy("right").agg(F.count(F.lit(1)).alias("degree")))
     n_left, n_right = left_deg.count(), right_deg.count()
