@@ -417,3 +417,47 @@ def apply_review_file(spark: SparkSession, table_dir: str, lines: DataFrame) ->
 
     merged = merge_review_lines(read_stored(spark, table_dir), lines)
     return review_table_view(spark.read.parquet(write_stored(merged, table_dir)))
+
+
+def review_burst_days(lines: DataFrame, ratio: float = 3.0, min_reviews: int = 5, days: int = 30) -> DataFrame:
+    """Days on which a business received far more current reviews than usual.
+
+    Current star reviews are counted per business and UTC day of writing. A
+    day is a burst when it has at least ``min_reviews`` reviews and at least
+    ``ratio`` times the business's mean daily count over the previous ``days``
+    days (days without reviews count as zero). Reviews are first reduced to
+    one row per business and day, so the window per business runs over at
+    most one row per calendar day.
+    """
+    daily = (
+        current_reviews(lines, ("business_id", "rating", "written_at"))
+        .where(F.col("written_at").isNotNull())
+        .groupBy("business_id", utc_date("written_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_reviews"))
+    )
+    w = Window.partitionBy("business_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    prior = F.coalesce(F.sum("n_reviews").over(w), F.lit(0)) / F.lit(float(days))
+    scored = daily.select("business_id", "day", "n_reviews", prior.alias("trailing_daily_mean"))
+    burst = (F.col("n_reviews") >= min_reviews) & (F.col("n_reviews") >= F.lit(ratio) * F.col("trailing_daily_mean"))
+    return scored.where(burst)
+
+
+def review_burst_days_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_burst_days(_lines(spark, tables_dir))
+
+
+REVIEW_BURST_DAYS_SQL = (
+    STAR_REVIEWS_SQL
+    + """,
+d AS (
+  SELECT business_id, CAST(timezone('UTC', written_at) AS DATE) AS day, count(*) AS n_reviews
+  FROM star_review WHERE written_at IS NOT NULL GROUP BY 1, 2
+),
+s AS (
+  SELECT a.business_id, a.day, a.n_reviews, coalesce(sum(b.n_reviews), 0) / 30.0 AS trailing_daily_mean
+  FROM d a LEFT JOIN d b ON a.business_id = b.business_id AND b.day BETWEEN a.day - INTERVAL 30 DAY AND a.day - INTERVAL 1 DAY
+  GROUP BY a.business_id, a.day, a.n_reviews
+)
+SELECT business_id, day, n_reviews, trailing_daily_mean FROM s
+WHERE n_reviews >= 5 AND n_reviews >= 3.0 * trailing_daily_mean"""
+)

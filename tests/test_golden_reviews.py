@@ -79,3 +79,19 @@ def test_review_upsert_latest_landed_wins(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, written_at timestamp, landed_at timestamp, value string")
     got = [(r.review_id, r.rating, r.n_versions) for r in reviews.review_upsert(df).collect()]
     assert got == [("r1", 5.0, 2)]
+
+
+def test_review_burst_days(spark):
+    from datetime import datetime, timedelta
+
+    # Made-up feed for the test: one review every ten days, then six on one day.
+    rows = []
+    day0 = datetime(2021, 1, 1, 12)
+    for i in range(6):
+        rows.append(("a.txt", i + 1, day0 + timedelta(days=10 * i), day0 + timedelta(days=10 * i, hours=1), f"q{i}^u{i}^B^4"))
+    burst_day = day0 + timedelta(days=55)
+    for i in range(6):
+        rows.append(("b.txt", i + 1, burst_day, burst_day + timedelta(hours=1), f"z{i}^v{i}^B^5"))
+    df = spark.createDataFrame(rows, "source_file string, line_no long, written_at timestamp, landed_at timestamp, value string")
+    got = [(r.day.isoformat(), r.n_reviews) for r in reviews.review_burst_days(df).collect()]
+    assert got == [("2021-02-25", 6)]
