@@ -461,3 +461,38 @@ s AS (
 SELECT business_id, day, n_reviews, trailing_daily_mean FROM s
 WHERE n_reviews >= 5 AND n_reviews >= 3.0 * trailing_daily_mean"""
 )
+
+
+def reviewer_rating_bias(lines: DataFrame, min_reviews: int = 1) -> DataFrame:
+    """Per user: how far their ratings sit from the mean rating of each business they reviewed.
+
+    Over current star reviews, ``bias`` is the mean of (rating - the
+    business's mean rating); ``n_reviews`` counts the user's reviews. Business
+    means are one row per business, broadcast after a size check and
+    otherwise joined by a shuffle join whose skewed partitions adaptive
+    execution splits, so a business holding a large share of the reviews
+    does not land in one task.
+    """
+    from ratelens.operators.joins import bounded_broadcast
+
+    rows = current_reviews(lines, ("user_id", "business_id", "rating"))
+    means = rows.groupBy("business_id").agg(F.avg("rating").alias("business_mean"))
+    joined = rows.join(bounded_broadcast(means), "business_id")
+    out = joined.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg(F.col("rating") - F.col("business_mean")).alias("bias"),
+    )
+    return out.where(F.col("n_reviews") >= min_reviews)
+
+
+def reviewer_rating_bias_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_rating_bias(_lines(spark, tables_dir))
+
+
+REVIEWER_RATING_BIAS_SQL = (
+    STAR_REVIEWS_SQL
+    + """,
+m AS (SELECT business_id, avg(rating) AS business_mean FROM star_review GROUP BY business_id)
+SELECT user_id, count(*) AS n_reviews, avg(rating - business_mean) AS bias
+FROM star_review JOIN m USING (business_id) GROUP BY user_id"""
+)
