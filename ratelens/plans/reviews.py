@@ -474,8 +474,11 @@ def reviewer_rating_bias(lines: DataFrame, min_reviews: int = 1) -> DataFrame:
     does not land in one task.
     """
     from ratelens.operators.joins import bounded_broadcast
+    from ratelens.operators.workspace import ensure_checkpoint_dir
 
-    rows = current_reviews(lines, ("user_id", "business_id", "rating"))
+    # Both the business means and the per-user step read these rows: save them once.
+    ensure_checkpoint_dir(lines.sparkSession)
+    rows = current_reviews(lines, ("user_id", "business_id", "rating")).checkpoint(eager=True)
     means = rows.groupBy("business_id").agg(F.avg("rating").alias("business_mean"))
     joined = rows.join(bounded_broadcast(means), "business_id")
     out = joined.groupBy("user_id").agg(
