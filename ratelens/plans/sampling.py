@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelens.operators.workspace import ensure_checkpoint_dir
 from ratelens.plans.reviews import current_reviews
 from ratelens.sources.tables import read_table
 
@@ -20,6 +21,8 @@ def stratified_review_sample(review_lines: DataFrame, per_stratum: int = 2, seed
     than any other. ``stratum_size`` and ``weight`` (stratum size over sampled
     rows) let readers scale findings back to the whole feed.
     """
+    ensure_checkpoint_dir(review_lines.sparkSession)
+    # The sample and the stratum sizes both read these rows: save them once.
     rows = current_reviews(review_lines, ("business_id", "user_id", "rating", "written_at")).select(
         "review_id",
         "business_id",
@@ -27,7 +30,7 @@ def stratified_review_sample(review_lines: DataFrame, per_stratum: int = 2, seed
         "user_id",
         "written_at",
         F.xxhash64("review_id", F.lit(seed)).alias("_key"),
-    )
+    ).checkpoint(eager=True)
     w = Window.partitionBy("business_id", "stars").orderBy("_key", "review_id")
     picked = rows.withColumn("sample_rank", F.row_number().over(w)).where(F.col("sample_rank") <= per_stratum)
     sizes = rows.groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("stratum_size"))
