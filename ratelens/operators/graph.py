@@ -22,31 +22,53 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(links: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Label every node of an undirected link list with the smallest node id it is connected to.
+
+    Alternates two steps until the links stop changing. The large step links
+    every neighbour larger than a node to the smallest node around it; the
+    small step does the same for the neighbours that are not larger. Every
+    component ends as a star around its smallest id, after a number of rounds
+    that grows with the logarithm of its size, so long chains finish too.
+    There is no limit on rounds. Links to null are ignored and a node linked
+    to itself is its own component. Returns ``node, label``.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    ends = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u is not null and v is not null")
+    # Each link is kept once, from its larger to its smaller end.
+    pairs = _saved(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select(F.col("v").alias("node"))).distinct()
+    pairs = pairs.where("u <> v")
+    before = None
+    while True:
+        both_ways = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both_ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both_ways.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u")
+        small = small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(smallest.select("u", "m"))
+        pairs = _saved(small.distinct())
+        seen = pairs.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("v", "u"))
+        ).first()
+        if seen == before:
+            break
+        before = seen
+    return nodes.join(pairs.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("label")
+    )
+
+
+def bipartite_components(links: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label every ``node`` with the smallest node id connected to it through shared ``group`` values.
 
-    ``links`` has one row per (node, group) link. Each round sends every
-    node's label to its groups (minimum per group) and back (minimum per node),
-    then follows labels one step further (a label's own label), so chains
-    shorten quickly. Rounds stop when no label changes. Returns ``node, label``.
+    ``links`` has one row per (node, group) link. Nodes of one group are all
+    linked to the group's smallest node, so a group costs one link per node.
+    Returns ``node, label``.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = _saved(links.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    labels = _saved(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        per_group = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        from_groups = edges.join(per_group, "g").groupBy("n").agg(F.min("gl").alias("label"))
-        parents = from_groups.select(F.col("n").alias("label"), F.col("label").alias("pl"))
-        jumped = from_groups.join(parents, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        new = _saved(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), "label")
+    rows = links.select(F.col(node).alias("left"), F.col(group).alias("g"))
+    first = rows.groupBy("g").agg(F.min("left").alias("right"))
+    return connected_components(rows.join(first, "g").select("left", "right")).withColumnRenamed("node", node)
 
 
 def random_walk_scores(

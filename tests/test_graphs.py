@@ -5,6 +5,7 @@ import os
 import numpy as np
 
 from ratelens.functions.address import normalize_address
+from ratelens.operators.graph import connected_components
 from ratelens.plans import graphs, reviews
 from ratelens.sources.listings import used_listing_rows
 
@@ -34,6 +35,17 @@ def test_address_clusters_match_union_find(spark, odd_dir):
     assert got == expected
 
 
+def test_long_chains_form_one_component(spark):
+    import random
+
+    ids = list(range(1000))
+    shuffled = random.Random(5).sample(ids, len(ids))
+    for chain in (ids[::-1], shuffled):
+        links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(5000, 5000), (None, 3)], "left long, right long")
+        got = {r.node: r.label for r in connected_components(links).collect()}
+        assert got == {**{i: 0 for i in ids}, 5000: 5000}
+
+
 def test_review_graph_rank_solves_the_equation(spark, sf0001):
     lines = spark.read.parquet(os.path.join(sf0001, "review_lines.parquet"))
     got = {r.business_id: (r.degree, r.score) for r in graphs.review_graph_rank(lines).collect()}
