@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratelens.llm.near_copies import drop_copies
 from ratelens.llm.packing import pack_documents
 from ratelens.llm.quality_net import keep_accepted
 from ratelens.operators.workspace import scratch_dir
@@ -21,6 +22,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return keep_accepted(docs, read_table(spark, tables_dir, "labels"))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each class of exact or near copies."""
+    return drop_copies(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
     return pack_documents(docs)
@@ -28,6 +34,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("near copies", drop_near_copies),
     ("best-fit packing", pack_sequences),
 ]
 
