@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelens.llm.near_copies import drop_copies
 from ratelens.llm.packing import pack_documents
 from ratelens.llm.quality_net import keep_accepted
+from ratelens.llm.secret_scan import remove_secrets
 from ratelens.operators.workspace import scratch_dir
 from ratelens.sources.tables import read_table
 
@@ -27,6 +28,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return drop_copies(docs)
 
 
+def take_out_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace the secrets that the documents hold."""
+    return remove_secrets(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
     return pack_documents(docs)
@@ -35,6 +41,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 STAGES = [
     ("quality classifier", keep_good_quality),
     ("near copies", drop_near_copies),
+    ("secret scan", take_out_secrets),
     ("best-fit packing", pack_sequences),
 ]
 
