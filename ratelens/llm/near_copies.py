@@ -7,10 +7,10 @@ sample are candidates: agreement grows with the share of common runs and with
 their order, and so with edit similarity. Candidates are then aligned within a
 band and linked if at least 80% of the words match.
 
-In every group of documents with a common sample, all are first aligned with
-one of them. Linked documents count as one class from there on, and only one
-document of each class still meets the other classes of its group, so a group
-of thousands of copies never makes all its pairs.
+Every document is first aligned with one other: the first document of most of
+its groups with a common sample. Linked documents count as one class from
+there on, and only one document of each class still meets the other classes of
+a group, so a group of thousands of copies never makes all its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ RUNS_PER_SAMPLE = 2
 LEAST_SIMILARITY = 0.8
 # Classes are compared if two of their documents agree in so many samples.
 SAMPLES_IN_COMMON = 2
+# Groups of more classes are parted before their classes are compared.
+CLASSES_AT_ONCE = 32
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -149,10 +151,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     limit = int((1 - LEAST_SIMILARITY) * longer + 1e-9)
     if abs(len(a) - len(b)) > limit:
         return False
-    # Words in common, whatever their order, bound the matches from above.
-    words, counts = np.unique(np.concatenate([a, b]), return_counts=True)
-    own = np.bincount(np.searchsorted(words, a), minlength=len(words))
-    return int(np.minimum(own, counts - own).sum()) >= longer - limit and edits_within(a, b, limit)
+    # An edit changes two pairs of neighbouring words at most, so pairs in common bound the edits from below.
+    pairs_a, pairs_b = (mixed(x[:-1] * BASE + x[1:]) for x in (a, b))
+    pairs, counts = np.unique(np.concatenate([pairs_a, pairs_b]), return_counts=True)
+    own = np.bincount(np.searchsorted(pairs, pairs_a), minlength=len(pairs))
+    return int(np.minimum(own, counts - own).sum()) >= longer - 1 - 2 * limit and edits_within(a, b, limit)
 
 
 def text_key() -> Column:
@@ -169,12 +172,13 @@ def _saved(df: DataFrame, purpose: str) -> DataFrame:
 def _sampled(documents: DataFrame) -> DataFrame:
     def start():
         def sample(doc_id: int, key: bytes, text: str | None) -> Iterator[tuple]:
-            yield doc_id, bytes(key), ordered_samples(word_hashes(text or ""))
+            words = word_hashes(text or "")
+            yield doc_id, bytes(key), len(words), ordered_samples(words)
 
         return sample
 
     rows = documents.select("doc_id", text_key().alias("key"), "text")
-    return map_rows(rows, start, {"doc_id": "long", "key": "binary", "samples": "array<long>"})
+    return map_rows(rows, start, {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>"})
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,6 +200,35 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_rows(both.select("a", "b", "text_a", "text_b"), start, {"a": "binary", "b": "binary"})
 
 
+def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts that speak for different classes of a group and agree in further samples.
+
+    A group of many classes, which a common passage brings together, is first
+    parted by each further sample of its members, as often as it takes, so the
+    number of pairs stays in proportion to the number of texts.
+    """
+    samples = nodes.select("key", F.posexplode("samples").alias("next", "next_sample"))
+    part = speakers.select(F.xxhash64("number", "sample").alias("part"), F.col("number").alias("last"), "key", "label")
+    found = None
+    while True:
+        sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        sized = _saved(part.join(sizes, "part"), "class-groups")
+        small = sized.where(F.col("classes") <= CLASSES_AT_ONCE).join(nodes.select("key", "n_words", "samples"), "key")
+        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
+        right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n_words", "samples")))
+        # Texts of too different length can't be similar.
+        alike = F.least("n_words_a", "n_words_b") >= LEAST_SIMILARITY * F.greatest("n_words_a", "n_words_b")
+        in_common = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON))
+        pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+        found = pairs if found is None else found.union(pairs)
+        large = sized.where(F.col("classes") > CLASSES_AT_ONCE)
+        if large.isEmpty():
+            return found.distinct()
+        parted = large.join(samples, "key").where("next > last")
+        part = parted.select(F.xxhash64("part", "next", "next_sample").alias("part"), F.col("next").alias("last"), "key", "label")
+
+
 def copy_classes(documents: DataFrame) -> DataFrame:
     """Classes of exact and near copies: ``doc_id, key, class_id, kept``.
 
@@ -205,7 +238,7 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     is a copy of nothing. Rows without an id take part with a null id.
     """
     rows = _saved(_sampled(documents), "text-samples").distinct()
-    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("samples").alias("samples"))
+    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples")))
     nodes = _saved(texts_of, "texts")
     members = nodes.select("key", F.posexplode("samples").alias("number", "sample"))
     firsts = members.groupBy("number", "sample").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -216,7 +249,9 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     same_row = (sources["doc_id"].eqNullSafe(wanted["doc_id"])) & (sources["key"] == wanted["key"])
     texts = _saved(sources.join(wanted, same_row, "left_semi").select("key", "text"), "candidate-texts")
 
-    to_first = shared.where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
+    # Each document first meets the one that leads most of its groups.
+    leads = shared.where("key <> first").groupBy("key", "first").agg(F.count(F.lit(1)).alias("n"))
+    to_first = leads.groupBy(F.col("key").alias("a")).agg(F.max(F.struct("n", "first")).getField("first").alias("b"))
     links = _saved(_linked(to_first, texts), "links")
     labels = _saved(connected_components(links, "a", "b"), "classes")
 
@@ -225,15 +260,10 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     speakers = placed.groupBy("number", "sample", "label").agg(
         F.min(F.struct(F.xxhash64("key", "number").alias("order"), F.col("key"))).getField("key").alias("key")
     )
-    mixed_groups = speakers.groupBy("number", "sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    speakers = speakers.join(mixed_groups, ["number", "sample"]).join(nodes.select("key", "samples"), "key")
-    left = speakers.select("number", "sample", F.col("key").alias("a"), F.col("label").alias("la"), F.col("samples").alias("sa"))
-    right = speakers.select("number", "sample", F.col("key").alias("b"), F.col("label").alias("lb"), F.col("samples").alias("sb"))
-    in_common = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    across = left.join(right, ["number", "sample"]).where((F.col("la") < F.col("lb")) & (in_common >= SAMPLES_IN_COMMON))
-    across = across.select("a", "b").distinct().join(to_first, ["a", "b"], "left_anti")
+    across = _class_pairs(_saved(speakers, "speakers"), nodes)
+    across = across.join(to_first, ["a", "b"], "left_anti")
     across = across.join(to_first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    more = _saved(_linked(across, texts), "further-links")
+    more = _saved(_linked(_saved(across, "class-pairs"), texts), "further-links")
     if not more.isEmpty():
         labels = _saved(connected_components(links.union(more), "a", "b"), "classes")
 
