@@ -34,7 +34,7 @@ LEAST_SIMILARITY = 0.8
 # Classes are compared if two of their documents agree in so many samples.
 SAMPLES_IN_COMMON = 2
 # Groups of more classes are parted before their classes are compared.
-CLASSES_AT_ONCE = 32
+CLASSES_AT_ONCE = 64
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
