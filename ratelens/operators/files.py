@@ -114,27 +114,24 @@ def decompress_chunks(suffix: str, chunks: Iterable[bytes]) -> Iterator[bytes]:
     other. Truncated or corrupt input raises :class:`DecodeError`.
     """
     dec = _decompressor(suffix)
-    pending = b""
     seen_any = False
-    try:
-        for chunk in chunks:
-            data = pending + chunk
-            pending = b""
-            while data:
-                seen_any = True
+    # Only the decoder's own errors mean bad data; an error while reading fails the task, which Spark retries.
+    for data in chunks:
+        while data:
+            seen_any = True
+            try:
                 out = dec.decompress(data)
-                if out:
-                    yield out
-                if dec.eof:
-                    data = dec.unused_data
-                    if data:
-                        dec = _decompressor(suffix)
-                else:
-                    data = b""
-        if not seen_any or not dec.eof:
-            raise DecodeError("compressed stream ended early")
-    except (OSError, EOFError, ValueError, zlib.error) as exc:
-        raise DecodeError(str(exc)) from exc
+            except (OSError, EOFError, ValueError, zlib.error) as exc:
+                raise DecodeError(str(exc)) from exc
+            if out:
+                yield out
+            data = b""
+            if dec.eof:
+                data = dec.unused_data
+                if data:
+                    dec = _decompressor(suffix)
+    if not seen_any or not dec.eof:
+        raise DecodeError("compressed stream ended early")
 
 
 def decompress_bytes(suffix: str, data: bytes) -> bytes:

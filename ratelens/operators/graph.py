@@ -158,6 +158,8 @@ def random_walk_scores(
         sl, sr = new_l, new_r
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")
     return sl.withColumn("side", F.lit("left")).unionByName(sr.withColumn("side", F.lit("right"))).select(
         "side", "node", "degree", "score"
     )

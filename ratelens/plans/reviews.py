@@ -113,13 +113,13 @@ def reduce_reviews(versions: DataFrame, payload: tuple[str, ...] = REVIEW_PAYLOA
     """Latest version per review id by (landed_at, source_file, line_no), with its version count.
 
     Exact copies of a line (same source_file and line_no) collapse into one
-    version first, inside each task before any shuffle, so even a line copied
-    many times moves as one row per task; the versions are then reduced per
-    review id. ``payload`` names the columns to carry: callers that need only
+    version first; the versions are then reduced per review id. ``payload`` names the columns to carry: callers that need only
     a few keep the shuffled rows narrow.
     """
     # Rows sharing (source_file, line_no) are copies, so a hash distinct collapses them.
-    one_per_line = versions.select("review_id", "source_file", "line_no", "landed_at", *payload).distinct()
+    # Both steps group by review, so dealing the rows out by it once serves both.
+    rows = versions.select("review_id", "source_file", "line_no", "landed_at", *payload)
+    one_per_line = rows.repartition("review_id").distinct()
     latest = F.max(F.struct("landed_at", "source_file", "line_no", *payload)).alias("_c")
     agg = one_per_line.groupBy("review_id").agg(latest, F.count(F.lit(1)).alias("n_versions"))
     return agg.select(

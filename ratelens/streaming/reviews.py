@@ -1,33 +1,58 @@
 """Streaming jobs over the review feed: running means, top ten, daily counts, upserts.
 
-The feed is read in arrival order. Exact copies of a line (same source_file
-and line_no, hence the same landed_at) are dropped by a watermark on
-``landed_at``, which bounds the dedupe state to the last ``delay`` of arrivals.
+Files may come in any order and lines of any age count. Exact copies of a line
+(same source_file and line_no, hence the same landed_at) count once: upserts
+merge them, and the counting streams compare each batch with the stored keys of
+the lines seen on its landing days.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.time import seconds_between, utc_date
 from ratelens.operators.ranking import top_k
-from ratelens.operators.stored import read_stored, version_committed, write_stored
+from ratelens.operators.stored import committed_attempts, new_attempt_path, read_stored, version_committed, write_stored
 from ratelens.operators.workspace import scratch_dir
 from ratelens.plans.reviews import LATE_AFTER_SECONDS, REVIEW_UPSERT_SQL, review_versions
 from ratelens.plans.sql_parts import REVIEW_FIELDS_SQL
 from ratelens.sources.reviews import HEADER, parse_reviews
 from ratelens.sources.tables import table_path
 from ratelens.streaming.mergelog import MergeLog
-from ratelens.streaming.runner import DEFAULT_DELAY, run_to_end, stream_table
+from ratelens.streaming.runner import run_to_end, stream_table
 
 
-def review_feed(spark: SparkSession, path: str, max_files: int | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The review feed as a stream with repeated (source_file, line_no) rows removed."""
-    feed = stream_table(spark, path, max_files=max_files)
-    return feed.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["source_file", "line_no"])
+@contextmanager
+def new_lines(batch: DataFrame, batch_id: int, seen_dir: str) -> Iterator[DataFrame]:
+    """The lines of a batch that no earlier batch held, each once, whatever their age.
+
+    The keys of the lines of every batch are stored under ``seen_dir``, sorted
+    by landing day. Copies of a line share their landing time, so only the
+    batch's own days are read. The lines are kept in memory or on disk while
+    the batch is worked on.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(utc_date("landed_at"), F.lit("1970-01-01").cast("date"))
+    lines = batch.withColumn("_day", day).dropDuplicates(["source_file", "line_no"])
+    earlier = [path for b, path in committed_attempts(seen_dir, "b=").items() if b < batch_id]
+    if earlier:
+        days = [r["_day"] for r in lines.select("_day").distinct().collect()]
+        seen = spark.read.parquet(*earlier).where(F.col("_day").isin(days))
+        lines = lines.join(seen.drop("_day"), ["source_file", "line_no"], "left_anti")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if batch_id not in committed_attempts(seen_dir, "b="):
+            keys = lines.select("source_file", "line_no", "_day").sortWithinPartitions("_day")
+            keys.write.parquet(new_attempt_path(seen_dir, "b=", batch_id, 9))
+        yield lines.select(*batch.columns)
+    finally:
+        lines.unpersist()
 
 
 # ---------------------------------------------------------------- running means and top ten
@@ -60,12 +85,13 @@ def run_review_means(
     top_dir = posixpath.join(state_dir, "top")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        means.add(batch_means(batch), batch_id)
+        with new_lines(batch, batch_id, posixpath.join(state_dir, "lines")) as lines:
+            means.add(batch_means(lines), batch_id)
         if publish_top and not version_committed(top_dir, batch_id + 1):
             top = top_rated_of(means_view(means.read(upto=batch_id)), publish_top)
             write_stored(top, top_dir, version=batch_id + 1)
 
-    run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
+    run_to_end(stream_table(spark, feed_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     return means_view(means.read())
 
 
@@ -86,10 +112,15 @@ def streaming_top_rated_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts with late lines
 
 
+def is_late() -> Column:
+    """True if a line landed more than seven days after it was written, to the microsecond."""
+    return F.unix_micros("landed_at") - F.unix_micros("written_at") > LATE_AFTER_SECONDS * 1_000_000
+
+
 def batch_daily(batch: DataFrame) -> DataFrame:
     """On-time lines of one batch counted per (business_id, day of writing)."""
     parsed = parse_reviews(batch.where(F.col("value") != HEADER)).where(F.col("written_at").isNotNull())
-    on_time = parsed.where(seconds_between("landed_at", "written_at") <= LATE_AFTER_SECONDS)
+    on_time = parsed.where(~is_late())
     return on_time.groupBy("business_id", utc_date("written_at").alias("day")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -100,7 +131,7 @@ def sum_daily(rows: DataFrame) -> DataFrame:
 def late_lines(batch: DataFrame) -> DataFrame:
     parsed = parse_reviews(batch.where(F.col("value") != HEADER)).where(F.col("written_at").isNotNull())
     lag = seconds_between("landed_at", "written_at")
-    return parsed.where(lag > LATE_AFTER_SECONDS).select(
+    return parsed.where(is_late()).select(
         "source_file", "line_no", "review_id", "business_id", "written_at", "landed_at", lag.alias("lag_seconds")
     )
 
@@ -119,17 +150,18 @@ def run_daily_review_counts(
     progress_dir = posixpath.join(state_dir, "progress")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not version_committed(late_dir, batch_id + 1):
-            write_stored(late_lines(batch), late_dir, version=batch_id + 1)
-        counts.add(batch_daily(batch), batch_id)
-        if not version_committed(progress_dir, batch_id + 1):
-            prev = read_stored(spark, progress_dir)
-            seen = batch.agg(F.max("landed_at").alias("newest"))
-            if prev is not None:
-                seen = prev.unionByName(seen).agg(F.max("newest").alias("newest"))
-            write_stored(seen, progress_dir, version=batch_id + 1)
-
-    run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
+        with new_lines(batch, batch_id, posixpath.join(state_dir, "lines")) as lines:
+            if not version_committed(late_dir, batch_id + 1):
+                write_stored(late_lines(lines), late_dir, version=batch_id + 1)
+            counts.add(batch_daily(lines), batch_id)
+            if not version_committed(progress_dir, batch_id + 1):
+                prev = read_stored(spark, progress_dir)
+                seen = lines.agg(F.max("landed_at").alias("newest"))
+                if prev is not None:
+                    seen = prev.unionByName(seen).agg(F.max("newest").alias("newest"))
+                write_stored(seen, progress_dir, version=batch_id + 1)
+
+    run_to_end(stream_table(spark, feed_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     table = counts.read()
     newest = read_stored(spark, progress_dir).first()["newest"]
     horizon = utc_date(F.lit(newest).cast("timestamp"))
@@ -211,7 +243,7 @@ def run_review_upsert(spark: SparkSession, feed_path: str, state_dir: str, max_f
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.add(reduce_stored_reviews(review_candidates(batch)), batch_id)
 
-    run_to_end(review_feed(spark, feed_path, max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
+    run_to_end(stream_table(spark, feed_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     return review_table_view(table.read())
 
 
@@ -241,7 +273,7 @@ SELECT business_id, CAST(timezone('UTC', written_at) AS DATE) AS day, count(*) A
 FROM review JOIN (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, value FROM review_lines) v
   USING (source_file, line_no)
 WHERE written_at IS NOT NULL AND v.value <> 'review_id^user_id^business_id^stars'
-  AND floor((epoch_us(landed_at) - epoch_us(written_at)) / 1000000.0) <= 604800
+  AND epoch_us(landed_at) - epoch_us(written_at) <= 604800000000
 GROUP BY 1, 2"""
 
 STREAMING_REVIEW_UPSERT_SQL = REVIEW_UPSERT_SQL

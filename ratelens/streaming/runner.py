@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelens.operators.files import filesystem
 
-# Late rows are accepted this long after the newest arrival time seen.
-DEFAULT_DELAY = "1 day"
 
 
 def stream_table(spark: SparkSession, path: str, like: DataFrame | None = None, max_files: int | None = None) -> DataFrame:

@@ -268,3 +268,38 @@ def test_pack_then_ingest_round_trip(spark, data_dir, tmp_folder):
             assert _md5(f.read()) == md5
     again = ingest.ingest_resume(manifest, objs, root, status_dir)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+
+
+def test_bad_members_do_not_stop_other_requests(spark, tmp_folder):
+    # Deliberately damaged and encrypted members, made up for the test.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("good", TEXT)
+        zf.writestr("bad", bytes(range(256)) * 20)
+    damaged = bytearray(buf.getvalue())
+    start = damaged.index(b"bad") + 3
+    damaged[start : start + 20] = b"\xff" * 20
+    encrypted = bytearray(_zip([("locked", TEXT)]))
+    encrypted[6] |= 1
+    encrypted[encrypted.index(b"PK\x01\x02") + 8] |= 1
+    objects = _objects(spark, [
+        ("https://h/damaged.zip", damaged),
+        ("https://h/encrypted.zip", encrypted),
+        ("https://h/nested.zip", _zip([("a", b"1"), ("a/b", b"2")])),
+        ("https://h/x.zip", _zip([("x.zip", b"inner"), ("other", b"3")])),
+    ])
+    names = ["damaged", "encrypted", "nested", "x"]
+    manifest = _manifest(spark, [("archive", f"https://h/{n}.zip", f"/{n}/{n}.zip") for n in names])
+    root = os.path.join(tmp_folder, "storage")
+    rows = ingest.ingest_archives(manifest, objects, root).collect()
+    status = {(r.request_id, r.member): r.status for r in rows}
+    assert status == {
+        (1, "good"): "ok", (1, "bad"): "error", (2, "locked"): "error",
+        (3, "a"): "ok", (3, "a/b"): "error", (4, "x.zip"): "ok", (4, "other"): "ok",
+    }
+    for r in rows:
+        if r.status == "ok":
+            with open(root + r.path, "rb") as f:
+                assert _md5(f.read()) == r.md5
+    members = ingest.expand_archives(manifest, objects).where("request_id <= 2").collect()
+    assert sorted((r.request_id, r.member) for r in members) == [(1, None), (2, None)]

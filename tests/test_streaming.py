@@ -115,3 +115,19 @@ def test_streaming_ingest_restart_fetches_each_request_once(spark, sf0001, tmp_f
     cols = ["request_id", "url", "member", "path", "n_bytes", "md5", "status"]
     assert got.count() == got.select("request_id", "member").distinct().count()
     _same(got.select(*cols), batch.select(*cols))
+
+
+def test_review_streams_count_lines_of_any_age(spark, sf0001, tmp_folder):
+    lines = spark.read.parquet(os.path.join(sf0001, "review_lines.parquet"))
+    # Newest lines first, one file per batch, with copies that come in other batches too.
+    lines = lines.unionByName(lines.where("line_no % 5 = 0")).withColumn("_age", -F.unix_micros("landed_at"))
+    feed = _feed_folder(spark, lines, "_age", tmp_folder, parts=4)
+    lines = lines.drop("_age")
+    once = lines.dropDuplicates(["source_file", "line_no"])
+    state = os.path.join(tmp_folder, "means")
+    _same(stream_reviews.run_review_means(spark, feed, state, max_files=1, publish_top=10), reviews.mean_rating_by_business(once))
+    _same(stream_reviews.read_stored(spark, os.path.join(state, "top")), reviews.top_rated(once))
+    upserted = stream_reviews.run_review_upsert(spark, feed, os.path.join(tmp_folder, "upsert"), max_files=1)
+    _same(upserted, reviews.review_upsert(lines))
+    daily = stream_reviews.run_daily_review_counts(spark, feed, os.path.join(tmp_folder, "daily"), max_files=1)
+    _same(daily.drop("released"), stream_reviews.batch_daily(once))
