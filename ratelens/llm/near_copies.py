@@ -33,8 +33,11 @@ RUNS_PER_SAMPLE = 2
 LEAST_SIMILARITY = 0.8
 # Classes are compared if two of their documents agree in so many samples.
 SAMPLES_IN_COMMON = 2
-# Groups of more classes are parted before their classes are compared.
-CLASSES_AT_ONCE = 64
+# In a group of more classes a common passage explains some agreement, so more is asked for.
+CLASSES_OF_COPIES = 32
+SAMPLES_IN_COMMON_CROWDED = 4
+# Groups of still more classes are parted before their classes are compared.
+CLASSES_AT_ONCE = 256
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -214,12 +217,13 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
         sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
         sized = _saved(part.join(sizes, "part"), "class-groups")
         small = sized.where(F.col("classes") <= CLASSES_AT_ONCE).join(nodes.select("key", "n_words", "samples"), "key")
-        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
+        left = small.select("part", "classes", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
         right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n_words", "samples")))
         # Texts of too different length can't be similar.
         alike = F.least("n_words_a", "n_words_b") >= LEAST_SIMILARITY * F.greatest("n_words_a", "n_words_b")
         in_common = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON))
+        least = F.when(F.col("classes") <= CLASSES_OF_COPIES, SAMPLES_IN_COMMON).otherwise(SAMPLES_IN_COMMON_CROWDED)
+        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= least))
         pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         found = pairs if found is None else found.union(pairs)
         large = sized.where(F.col("classes") > CLASSES_AT_ONCE)
