@@ -31,12 +31,10 @@ WORDS_PER_RUN = 5
 SAMPLES = 24
 RUNS_PER_SAMPLE = 2
 LEAST_SIMILARITY = 0.8
-# Classes are compared if two of their documents agree in so many samples.
-SAMPLES_IN_COMMON = 2
-# In a group of more classes a common passage explains some agreement, so more is asked for.
-CLASSES_OF_COPIES = 32
-SAMPLES_IN_COMMON_CROWDED = 4
-# Groups of still more classes are parted before their classes are compared.
+# Classes are compared if two of their documents agree in so many samples. Texts that share
+# 80% of their word runs agree in about 15 of 24, and in fewer than 4 once in millions of pairs.
+SAMPLES_IN_COMMON = 4
+# Groups of more classes are parted before their classes are compared; the pairs found stay the same.
 CLASSES_AT_ONCE = 256
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +43,8 @@ SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 CELLS_AT_ONCE = 1 << 20
 BLOCK = 32
+# Words up to which an alignment is kept in the bits of integers.
+SHORT_TEXT = 4096
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -148,17 +148,51 @@ def edits_within(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     return False
 
 
+def edits_within_bits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
+    """The same answer as :func:`edits_within`, faster for texts of up to some thousand words.
+
+    Keeps the band of the alignment table as the bits of two integers: where the
+    count of edits rises (``up``) or falls (``down``) from one word of ``a`` to the next.
+    """
+    n, m = len(a), len(b)
+    if abs(m - n) > limit:
+        return False
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist(), limit):
+        places[word] = places.get(word, 0) | 1 << i
+    band = (1 << 2 * limit + 1) - 1
+    corner = 1 << 2 * limit
+    up, down, edits = band >> limit << limit, 0, min(limit, n)
+    # The count is followed along the band's lower edge and, once that leaves the table, along its last row.
+    for j, word in enumerate(b.tolist()):
+        same = places.get(word, 0) >> j & band
+        level = (((same & up) + up) ^ up | same | down) & band
+        rise = down | band & ~(level | up)
+        fall = level & up
+        if j < n - limit:
+            edits += not level & corner
+            if edits > 2 * limit + m - n:  # more than the last row can take back
+                return False
+        else:
+            row = 1 << n - 1 - j + limit
+            edits += bool(rise & row) - bool(fall & row)
+        level >>= 1
+        up, down = fall | band & ~(level | rise), level & rise
+    return edits <= limit
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """True if at most a fifth of the longer word sequence must be edited to reach the other."""
     longer = max(len(a), len(b))
     limit = int((1 - LEAST_SIMILARITY) * longer + 1e-9)
     if abs(len(a) - len(b)) > limit:
         return False
+    within = edits_within_bits if longer <= SHORT_TEXT else edits_within
     # An edit changes two pairs of neighbouring words at most, so pairs in common bound the edits from below.
     pairs_a, pairs_b = (mixed(x[:-1] * BASE + x[1:]) for x in (a, b))
     pairs, counts = np.unique(np.concatenate([pairs_a, pairs_b]), return_counts=True)
     own = np.bincount(np.searchsorted(pairs, pairs_a), minlength=len(pairs))
-    return int(np.minimum(own, counts - own).sum()) >= longer - 1 - 2 * limit and edits_within(a, b, limit)
+    return int(np.minimum(own, counts - own).sum()) >= longer - 1 - 2 * limit and within(a, b, limit)
 
 
 def text_key() -> Column:
@@ -204,33 +238,35 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts that speak for different classes of a group and agree in further samples.
+    """Pairs ``a, b`` of texts that speak for different classes of a group and agree in enough samples.
 
     A group of many classes, which a common passage brings together, is first
-    parted by each further sample of its members, as often as it takes, so the
-    number of pairs stays in proportion to the number of texts.
+    parted by each further sample of its members. A pair agrees in
+    ``SAMPLES_IN_COMMON`` samples, so it meets again in some part as long as a
+    group is parted by no more samples than that, the group's own included.
     """
     samples = nodes.select("key", F.posexplode("samples").alias("next", "next_sample"))
-    part = speakers.select(F.xxhash64("number", "sample").alias("part"), F.col("number").alias("last"), "key", "label")
+    part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), "key", "label")
     found = None
-    while True:
+    for agreed in range(1, SAMPLES_IN_COMMON + 1):
+        at_once = F.col("classes") <= CLASSES_AT_ONCE if agreed < SAMPLES_IN_COMMON else F.lit(True)
         sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
         sized = _saved(part.join(sizes, "part"), "class-groups")
-        small = sized.where(F.col("classes") <= CLASSES_AT_ONCE).join(nodes.select("key", "n_words", "samples"), "key")
-        left = small.select("part", "classes", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
+        small = sized.where(at_once).join(nodes.select("key", "n_words", "samples"), "key")
+        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
         right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n_words", "samples")))
         # Texts of too different length can't be similar.
         alike = F.least("n_words_a", "n_words_b") >= LEAST_SIMILARITY * F.greatest("n_words_a", "n_words_b")
         in_common = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        least = F.when(F.col("classes") <= CLASSES_OF_COPIES, SAMPLES_IN_COMMON).otherwise(SAMPLES_IN_COMMON_CROWDED)
-        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= least))
+        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON))
         pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         found = pairs if found is None else found.union(pairs)
-        large = sized.where(F.col("classes") > CLASSES_AT_ONCE)
+        large = sized.where(~at_once)
         if large.isEmpty():
-            return found.distinct()
-        parted = large.join(samples, "key").where("next > last")
-        part = parted.select(F.xxhash64("part", "next", "next_sample").alias("part"), F.col("next").alias("last"), "key", "label")
+            break
+        parted = large.join(samples, "key").where("next > last and next <> number")
+        part = parted.select(F.xxhash64("part", "next", "next_sample").alias("part"), "number", F.col("next").alias("last"), "key", "label")
+    return found.distinct()
 
 
 def copy_classes(documents: DataFrame) -> DataFrame:
