@@ -16,6 +16,7 @@ from ratelens.operators.workspace import ensure_checkpoint_dir
 
 
 EDGES_PER_PARTITION = 2_000_000
+LINKS_PER_TASK = 200_000
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
     # Each link is kept once, from its larger to its smaller end.
     pairs = _saved(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     nodes = pairs.select(F.col("u").alias("node")).union(pairs.select(F.col("v").alias("node"))).distinct()
-    pairs = pairs.where("u <> v")
+    # The links never become many more, so small graphs need few tasks and files in each round.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, pairs.count() // LINKS_PER_TASK + 1)
+    pairs = pairs.where("u <> v").coalesce(tasks)
     before = None
     while True:
         both_ways = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -47,7 +50,7 @@ def connected_components(links: DataFrame, left: str = "left", right: str = "rig
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u")
         small = small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(smallest.select("u", "m"))
-        pairs = _saved(small.distinct())
+        pairs = _saved(small.distinct().coalesce(tasks))
         seen = pairs.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("v", "u"))
         ).first()
