@@ -43,6 +43,8 @@ SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 CELLS_AT_ONCE = 1 << 20
 BLOCK = 32
+# Groups of words whose counts are noted as odd or even.
+PARITIES = 1024
 # Words up to which an alignment is kept in the bits of integers.
 SHORT_TEXT = 4096
 
@@ -111,6 +113,15 @@ def ordered_samples(words: np.ndarray) -> list[int]:
     return out
 
 
+def word_parities(words: np.ndarray) -> list[int]:
+    """One bit for each of ``PARITIES`` groups of words: whether the text holds an odd number of them.
+
+    An edited word changes two bits at most, so half the differing bits bound the edits from below.
+    """
+    odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def edits_within(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """True if at most ``limit`` inserted, deleted or replaced words turn ``a`` into ``b``.
 
@@ -210,12 +221,13 @@ def _sampled(documents: DataFrame) -> DataFrame:
     def start():
         def sample(doc_id: int, key: bytes, text: str | None) -> Iterator[tuple]:
             words = word_hashes(text or "")
-            yield doc_id, bytes(key), len(words), ordered_samples(words)
+            yield doc_id, bytes(key), len(words), ordered_samples(words), word_parities(words)
 
         return sample
 
     rows = documents.select("doc_id", text_key().alias("key"), "text")
-    return map_rows(rows, start, {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>"})
+    columns = {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>", "parities": "array<long>"}
+    return map_rows(rows, start, columns)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -247,19 +259,23 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     samples = nodes.select("key", F.posexplode("samples").alias("next", "next_sample"))
     part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), "key", "label")
+    compared = ("n_words", "samples", "parities")
     found = None
     for agreed in range(1, SAMPLES_IN_COMMON + 1):
         at_once = F.col("classes") <= CLASSES_AT_ONCE if agreed < SAMPLES_IN_COMMON else F.lit(True)
         sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
         sized = _saved(part.join(sizes, "part"), "class-groups")
-        small = sized.where(at_once).join(nodes.select("key", "n_words", "samples"), "key")
-        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", "n_words", "samples")))
-        right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", "n_words", "samples")))
-        # Texts of too different length can't be similar.
-        alike = F.least("n_words_a", "n_words_b") >= LEAST_SIMILARITY * F.greatest("n_words_a", "n_words_b")
+        small = sized.where(at_once).join(nodes.select("key", *compared), "key")
+        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", *compared)))
+        right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", *compared)))
+        # Texts of too different lengths or words can't be similar.
+        limit = F.floor((1 - LEAST_SIMILARITY) * F.greatest("n_words_a", "n_words_b") + 1e-9)
+        alike = F.abs(F.col("n_words_a") - F.col("n_words_b")) <= limit
+        changes = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        near = F.aggregate(changes, F.lit(0), lambda n, x: n + x) <= 2 * limit
         in_common = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON))
-        pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON) & near)
+        pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
         found = pairs if found is None else found.union(pairs)
         large = sized.where(~at_once)
         if large.isEmpty():
@@ -278,7 +294,7 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     is a copy of nothing. Rows without an id take part with a null id.
     """
     rows = _saved(_sampled(documents), "text-samples").distinct()
-    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples")))
+    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples", "parities")))
     nodes = _saved(texts_of, "texts")
     members = nodes.select("key", F.posexplode("samples").alias("number", "sample"))
     firsts = members.groupBy("number", "sample").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -301,8 +317,8 @@ def copy_classes(documents: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("key", "number").alias("order"), F.col("key"))).getField("key").alias("key")
     )
     across = _class_pairs(_saved(speakers, "speakers"), nodes)
-    across = across.join(to_first, ["a", "b"], "left_anti")
-    across = across.join(to_first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    # The first document of a group has the smallest key.
+    across = across.join(to_first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
     more = _saved(_linked(_saved(across, "class-pairs"), texts), "further-links")
     if not more.isEmpty():
         labels = _saved(connected_components(links.union(more), "a", "b"), "classes")
