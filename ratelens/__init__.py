@@ -7,4 +7,4 @@ function that takes DataFrames (or paths) and returns a DataFrame, so Catalyst
 plans the whole query and nothing passes through the driver.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "sinks", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming"]

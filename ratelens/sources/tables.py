@@ -30,7 +30,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     decompressed by suffix. Large files are split across tasks and numbered
     without moving lines: each split's lines are counted (one small row per
     split), the counts of earlier splits of the same file give the split's
-    first line number, and each line adds its position within the split.
+    first line number, and each line adds its position within the split. Bytes
+    that are no valid UTF-8 become replacement characters.
     """
     from ratelens.operators.joins import bounded_broadcast
 
@@ -38,7 +39,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        "value",
+        F.make_valid_utf8("value").alias("value"),
     )
     blocks = rows.groupBy("source_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")

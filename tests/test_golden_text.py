@@ -1,5 +1,7 @@
 """Text jobs on hand-made corpora: tokens, opinion words and the part-of-speech profile."""
 
+import os
+
 from ratelens.plans import reports, text
 
 
@@ -126,3 +128,12 @@ def test_read_lines_numbers_split_files(spark, tmp_folder):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_read_lines_replaces_invalid_bytes(spark, tmp_folder):
+    from ratelens.sources.tables import read_lines
+
+    path = os.path.join(str(tmp_folder), "made-up-bytes.txt")
+    with open(path, "wb") as out:
+        out.write(b"caf\xc3\xa9\nbad \xff byte\n")  # deliberately invalid, made up for the test
+    assert [r.value for r in read_lines(spark, path).orderBy("line_no").collect()] == ["café", "bad � byte"]
