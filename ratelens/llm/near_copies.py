@@ -255,10 +255,12 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
     A group of many classes, which a common passage brings together, is first
     parted by each further sample of its members. A pair agrees in
     ``SAMPLES_IN_COMMON`` samples, so it meets again in some part as long as a
-    group is parted by no more samples than that, the group's own included.
+    group is parted by no more samples than that, the group's own included. It
+    counts only in the part made by the first samples it agrees in, so each
+    group names a pair once.
     """
     samples = nodes.select("key", F.posexplode("samples").alias("next", "next_sample"))
-    part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), "key", "label")
+    part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), F.lit(0).cast("long").alias("taken"), "key", "label")
     compared = ("n_words", "samples", "parities")
     found = None
     for agreed in range(1, SAMPLES_IN_COMMON + 1):
@@ -266,22 +268,30 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
         sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
         sized = _saved(part.join(sizes, "part"), "class-groups")
         small = sized.where(at_once).join(nodes.select("key", *compared), "key")
-        left = small.select("part", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", *compared)))
+        left = small.select("part", "number", "last", "taken", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", *compared)))
         right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", *compared)))
         # Texts of too different lengths or words can't be similar.
         limit = F.floor((1 - LEAST_SIMILARITY) * F.greatest("n_words_a", "n_words_b") + 1e-9)
         alike = F.abs(F.col("n_words_a") - F.col("n_words_b")) <= limit
         changes = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         near = F.aggregate(changes, F.lit(0), lambda n, x: n + x) <= 2 * limit
-        in_common = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & (in_common >= SAMPLES_IN_COMMON) & near)
+        # The samples in common as bits; those up to the last one used must be the ones that made the part.
+        equal = F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int").cast("string"))
+        in_common = F.conv(F.reverse(F.array_join(equal, "")), 2, 10).cast("long")
+        before = F.expr("shiftleft(1L, last + 1) - 1").bitwiseAND(F.expr("~shiftleft(1L, number)"))
+        first_part = in_common.bitwiseAND(before) == F.col("taken")
+        agree = (F.bit_count(in_common) >= SAMPLES_IN_COMMON) & first_part
+        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & near & agree)
         pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
         found = pairs if found is None else found.union(pairs)
         large = sized.where(~at_once)
         if large.isEmpty():
             break
         parted = large.join(samples, "key").where("next > last and next <> number")
-        part = parted.select(F.xxhash64("part", "next", "next_sample").alias("part"), "number", F.col("next").alias("last"), "key", "label")
+        taken = F.col("taken").bitwiseOR(F.expr("shiftleft(1L, next)"))
+        part = parted.select(
+            F.xxhash64("part", "next", "next_sample").alias("part"), "number", F.col("next").alias("last"), taken.alias("taken"), "key", "label"
+        )
     return found.distinct()
 
 
