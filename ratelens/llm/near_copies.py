@@ -256,18 +256,20 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
     parted by each further sample of its members. A pair agrees in
     ``SAMPLES_IN_COMMON`` samples, so it meets again in some part as long as a
     group is parted by no more samples than that, the group's own included. It
-    counts only in the part made by the first samples it agrees in, so each
-    group names a pair once.
+    counts only in the first group where both texts speak, and there only in
+    the part made by the first samples they agree in, so each pair comes once.
     """
-    samples = nodes.select("key", F.posexplode("samples").alias("next", "next_sample"))
+    spoken = speakers.groupBy("key").agg(F.bit_or(F.expr("shiftleft(1L, number)")).alias("spoken"))
+    known = _saved(nodes.join(spoken, "key"), "speaking-texts")
+    samples = known.select("key", F.posexplode("samples").alias("next", "next_sample"))
     part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), F.lit(0).cast("long").alias("taken"), "key", "label")
-    compared = ("n_words", "samples", "parities")
+    compared = ("n_words", "samples", "parities", "spoken")
     found = None
     for agreed in range(1, SAMPLES_IN_COMMON + 1):
         at_once = F.col("classes") <= CLASSES_AT_ONCE if agreed < SAMPLES_IN_COMMON else F.lit(True)
         sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
         sized = _saved(part.join(sizes, "part"), "class-groups")
-        small = sized.where(at_once).join(nodes.select("key", *compared), "key")
+        small = sized.where(at_once).join(known.select("key", *compared), "key")
         left = small.select("part", "number", "last", "taken", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", *compared)))
         right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", *compared)))
         # Texts of too different lengths or words can't be similar.
@@ -280,7 +282,9 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
         in_common = F.conv(F.reverse(F.array_join(equal, "")), 2, 10).cast("long")
         before = F.expr("shiftleft(1L, last + 1) - 1").bitwiseAND(F.expr("~shiftleft(1L, number)"))
         first_part = in_common.bitwiseAND(before) == F.col("taken")
-        agree = (F.bit_count(in_common) >= SAMPLES_IN_COMMON) & first_part
+        groups = in_common.bitwiseAND(F.col("spoken_a")).bitwiseAND(F.col("spoken_b"))
+        first_group = groups.bitwiseAND(-groups) == F.expr("shiftleft(1L, number)")
+        agree = (F.bit_count(in_common) >= SAMPLES_IN_COMMON) & first_group & first_part
         pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & near & agree)
         pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
         found = pairs if found is None else found.union(pairs)
@@ -292,7 +296,7 @@ def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
         part = parted.select(
             F.xxhash64("part", "next", "next_sample").alias("part"), "number", F.col("next").alias("last"), taken.alias("taken"), "key", "label"
         )
-    return found.distinct()
+    return found
 
 
 def copy_classes(documents: DataFrame) -> DataFrame:
