@@ -1,4 +1,4 @@
-"""Command-line entry for the report jobs.
+"""Command-line entry for the report and ingest jobs.
 
     python -m ratelens count_by_address  BUSINESS_LINES OUT [--text "Palo Alto"]
     python -m ratelens find_businesses   BUSINESS_LINES OUT [--place NY --category Restaurants]
@@ -7,9 +7,13 @@
     python -m ratelens bottom_rated      REVIEW_LINES OUT
     python -m ratelens sentiment_totals  REVIEW_TEXTS LEXICON_LINES OUT
     python -m ratelens pos_profile       REVIEW_TEXTS POS_DICTIONARY_LINES OUT
+    python -m ratelens ingest_compressed FETCH_MANIFEST REMOTE_OBJECTS STORAGE STATUS
+    python -m ratelens ingest_archives   FETCH_MANIFEST REMOTE_OBJECTS STORAGE STATUS
 
-Inputs are Parquet tables (``.parquet``) or folders of raw text lines; the
-output folder must not exist yet.
+Inputs of the report jobs are Parquet tables (``.parquet``) or raw text files or
+folders; word lists can be given as two text files, ``POSITIVE,NEGATIVE``. The
+output folder must not exist yet. The ingest jobs read Parquet tables, write the
+files under STORAGE and keep one row for each file in the STATUS folder.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ratelens.plans import reports
+from ratelens.plans import ingest, reports
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,6 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         reports.write_sentiment_report(spark, p[0], p[1], p[2])
     elif args.job == "pos_profile":
         reports.write_pos_report(spark, p[0], p[1], p[2])
+    elif args.job in ("ingest_compressed", "ingest_archives"):
+        run = ingest.ingest_compressed if args.job == "ingest_compressed" else ingest.ingest_archives
+        run(spark.read.parquet(p[0]), spark.read.parquet(p[1]), p[2], status_dir=p[3])
     else:
         parser.error(f"unknown job {args.job}")
 

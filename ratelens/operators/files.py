@@ -13,11 +13,14 @@ import bz2
 import hashlib
 import io
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
 CHUNK = 1 << 20
+# A run of bytes other than space, tab, line feed, carriage return and form feed.
+TOKEN = re.compile(rb"[^ \t\n\r\f]+")
 
 # Suffix of a destination -> codec that removes one layer of compression.
 CODEC_SUFFIXES = (".bz2", ".gz", ".deflate")
@@ -92,6 +95,17 @@ def size_and_md5(chunks: Iterable[bytes]) -> tuple[int, str]:
     return size, digest.hexdigest()
 
 
+def lines_and_tokens(chunks: Iterable[bytes]) -> tuple[int, int]:
+    """Lines (ended by LF, CR, CRLF or the end of the file) and tokens of a text read in pieces."""
+    lines = tokens = 0
+    last = b""
+    for chunk in filter(None, chunks):
+        lines += chunk.count(b"\n") + chunk.count(b"\r") - chunk.count(b"\r\n") - (last == b"\r" and chunk[:1] == b"\n")
+        tokens += len(TOKEN.findall(chunk)) - bool(TOKEN.match(last) and TOKEN.match(chunk))
+        last = chunk[-1:]
+    return lines + (last not in (b"", b"\n", b"\r")), tokens
+
+
 def codec_of(name: str) -> str | None:
     for suffix in CODEC_SUFFIXES:
         if name.endswith(suffix):

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.joins import DEFAULT_BROADCAST_ROWS
 from ratelens.operators.workspace import ensure_checkpoint_dir
 
 
 EDGES_PER_PARTITION = 2_000_000
 LINKS_PER_TASK = 200_000
+# Largest side of the walk (node ids with one number each) that is sent whole to every task.
+BROADCAST_NODES = 2_000_000
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def random_walk_scores(
     tol: float = 1e-12,
     max_rounds: int = 400,
     check_every: int = 8,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Stationary random-walk scores of an undirected bipartite graph with restarts.
 
@@ -92,8 +93,7 @@ def random_walk_scores(
     absolute change of one round falls below ``tol`` (checked every
     ``check_every`` rounds; every round is saved).
 
-    The edge list is hash-partitioned once by its left end and saved, so it
-    never moves again. Left-to-right messages are summed inside each task
+    The edge list is hash-partitioned by its left end and saved. Left-to-right messages are summed inside each task
     before the shuffle, so a right node with a huge degree costs one row per
     task; right-to-left shares are broadcast when the right side has at most
     ``broadcast_rows`` nodes (checked once), otherwise joined by a shuffle

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.render import shortest_decimal
 from ratelens.operators.workspace import ship_library
 from ratelens.plans import listings, reviews, text
+from ratelens.sources.lexicon import lexicon_from_texts
 from ratelens.sources.tables import read_table
 
 
@@ -138,11 +139,20 @@ def write_rating_report(spark: SparkSession, review_path: str, out: str, which:
     write_lines(rating_report_lines(_lines_from(spark, review_path), which, k), out, ["rank"])
 
 
+def _texts_from(spark: SparkSession, path: str) -> DataFrame:
+    return _lines_from(spark, path).withColumnsRenamed({"value": "text"})
+
+
 def write_sentiment_report(spark: SparkSession, texts_path: str, lexicon_path: str, out: str) -> None:
-    report = sentiment_report_lines(spark.read.parquet(texts_path), spark.read.parquet(lexicon_path))
+    """``lexicon_path`` is a Parquet table or two text files, ``POSITIVE,NEGATIVE``."""
+    if "," in lexicon_path:
+        words = lexicon_from_texts(spark, dict(zip(("positive", "negative"), lexicon_path.split(","), strict=True)))
+    else:
+        words = spark.read.parquet(lexicon_path)
+    report = sentiment_report_lines(_texts_from(spark, texts_path), words)
     write_lines(report, out, [F.col("label").desc()])
 
 
 def write_pos_report(spark: SparkSession, texts_path: str, dictionary_path: str, out: str) -> None:
-    report = pos_report_lines(spark.read.parquet(texts_path), spark.read.parquet(dictionary_path))
+    report = pos_report_lines(_texts_from(spark, texts_path), _lines_from(spark, dictionary_path))
     write_lines(report, out, ["length"])

@@ -468,19 +468,17 @@ def reviewer_rating_bias(lines: DataFrame, min_reviews: int = 1) -> DataFrame:
 
     Over current star reviews, ``bias`` is the mean of (rating - the
     business's mean rating); ``n_reviews`` counts the user's reviews. Business
-    means are one row per business, broadcast after a size check and
-    otherwise joined by a shuffle join whose skewed partitions adaptive
-    execution splits, so a business holding a large share of the reviews
+    means are one row per business; Spark picks the join by their size and
+    splits skewed partitions of a shuffle join, so a business holding a large share of the reviews
     does not land in one task.
     """
-    from ratelens.operators.joins import bounded_broadcast
     from ratelens.operators.workspace import ensure_checkpoint_dir
 
     # Both the business means and the per-user step read these rows: save them once.
     ensure_checkpoint_dir(lines.sparkSession)
     rows = current_reviews(lines, ("user_id", "business_id", "rating")).checkpoint(eager=True)
     means = rows.groupBy("business_id").agg(F.avg("rating").alias("business_mean"))
-    joined = rows.join(bounded_broadcast(means), "business_id")
+    joined = rows.join(means, "business_id")
     out = joined.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg(F.col("rating") - F.col("business_mean")).alias("bias"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ratelens.functions.rating import is_star
 from ratelens.functions.text import is_palindrome, token_array, token_count, utf16_length
 from ratelens.functions.time import utc_month
-from ratelens.operators.joins import bounded_broadcast
 from ratelens.operators.ranking import top_k
 from ratelens.plans.reviews import STAR_REVIEWS_SQL, reduce_reviews, review_versions
 from ratelens.plans.sql_parts import DICTIONARY_SQL, LEXICON_SQL, TOKENS_SQL
@@ -126,21 +125,14 @@ def approx_vocabulary_size_in(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- sentiment words
 
 
-def sentiment_matches(
-    texts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = (), lexicon_rows: DataFrame | None = None
-) -> DataFrame:
-    """Token occurrences that equal an opinion word: ``*keep, token, label`` (one row per label).
-
-    ``lexicon_rows`` (the word-list lines the lexicon came from) bounds the
-    lexicon's size cheaply for the broadcast check.
-    """
-    side = bounded_broadcast(lexicon.select(F.col("word").alias("token"), "label"), rows_at_most=lexicon_rows)
-    return tokens(texts, keep).join(side, "token")
+def sentiment_matches(texts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token occurrences that equal an opinion word: ``*keep, token, label`` (one row per label)."""
+    return tokens(texts, keep).join(lexicon.select(F.col("word").alias("token"), "label"), "token")
 
 
 def sentiment_totals(texts: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Corpus-wide occurrences of positive and of negative words; labels without matches have no row."""
-    matches = sentiment_matches(texts, read_lexicon(lexicon_lines), lexicon_rows=lexicon_lines)
+    matches = sentiment_matches(texts, read_lexicon(lexicon_lines))
     return matches.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -155,24 +147,16 @@ SELECT label, count(*) AS n FROM token JOIN lexicon ON token.token = lexicon.wor
 
 def review_sentiment_counts(texts: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Per review id in the texts: lines, tokens, positive and negative occurrences and net."""
-    flags = bounded_broadcast(
-        label_flags(read_lexicon(lexicon_lines)).withColumnRenamed("word", "token"), rows_at_most=lexicon_lines
-    )
-    hits = (
-        tokens(texts, ("review_id",))
-        .join(flags, "token")
-        .groupBy("review_id")
-        .agg(F.sum("is_positive").alias("n_positive"), F.sum("is_negative").alias("n_negative"))
-    )
-    per_review = texts.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(token_count("text")).cast("long").alias("n_tokens")
+    flags = label_flags(read_lexicon(lexicon_lines)).withColumnRenamed("word", "token")
+    # A line without tokens still gives one row, with neither place nor token.
+    words = texts.select(
+        "review_id", F.col("text").isNotNull().alias("has_text"), F.posexplode_outer(token_array("text")).alias("place", "token")
     )
-    out = per_review.join(hits, "review_id", "left").select(
-        "review_id",
-        "n_lines",
-        "n_tokens",
-        F.coalesce("n_positive", F.lit(0)).cast("long").alias("n_positive"),
-        F.coalesce("n_negative", F.lit(0)).cast("long").alias("n_negative"),
+    out = words.join(flags, "token", "left").groupBy("review_id").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_lines"),
+        F.sum(F.when(F.col("has_text"), F.col("token").isNotNull().cast("long"))).alias("n_tokens"),
+        F.sum(F.coalesce("is_positive", F.lit(0).cast("long"))).alias("n_positive"),
+        F.sum(F.coalesce("is_negative", F.lit(0).cast("long"))).alias("n_negative"),
     )
     return out.withColumn("net", F.col("n_positive") - F.col("n_negative"))
 
@@ -263,7 +247,7 @@ FROM rs JOIN star_review s ON rs.review_id = s.review_id GROUP BY 1"""
 def sentiment_by_month(texts: DataFrame, review_lines: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Per UTC month of writing and label: matching token occurrences in review texts."""
     per_review = (
-        sentiment_matches(texts, read_lexicon(lexicon_lines), ("review_id",), lexicon_rows=lexicon_lines)
+        sentiment_matches(texts, read_lexicon(lexicon_lines), ("review_id",))
         .groupBy("review_id", "label")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -295,7 +279,7 @@ WHERE c.written_at IS NOT NULL GROUP BY 1, 2"""
 def lexicon_coverage(texts: DataFrame, lexicon_lines: DataFrame) -> DataFrame:
     """Every lexicon entry with its occurrences as a whole token, zero included."""
     lexicon = read_lexicon(lexicon_lines)
-    words = bounded_broadcast(lexicon.select(F.col("word").alias("token")).distinct(), rows_at_most=lexicon_lines)
+    words = lexicon.select(F.col("word").alias("token")).distinct()
     counts = tokens(texts).join(words, "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     out = lexicon.join(counts.withColumnRenamed("token", "word"), "word", "left")
     return out.select("word", "label", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -379,9 +363,7 @@ def classified_words(dictionary_lines: DataFrame) -> DataFrame:
 
 def tagged_token_counts(texts: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
     """Occurrences of each classified dictionary word as a whole token, with its class."""
-    side = bounded_broadcast(
-        classified_words(dictionary_lines).withColumnRenamed("word", "token"), rows_at_most=dictionary_lines
-    )
+    side = classified_words(dictionary_lines).withColumnRenamed("word", "token")
     matched = tokens(texts).join(side, "token")
     return matched.groupBy("token", "pos").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("token").alias("word"), "pos", "n"
@@ -399,9 +381,7 @@ SELECT word, pos, count(*) AS n FROM token JOIN dict ON token.token = dict.word
 
 def unknown_long_words(texts: DataFrame, dictionary_lines: DataFrame, min_length: int = MIN_LONG_WORD) -> DataFrame:
     """Tokens of at least ``min_length`` UTF-16 units that are no dictionary word, with counts."""
-    known = bounded_broadcast(
-        read_pos_dictionary(dictionary_lines).select(F.col("word").alias("token")), rows_at_most=dictionary_lines
-    )
+    known = read_pos_dictionary(dictionary_lines).select(F.col("word").alias("token"))
     long_tokens = tokens(texts).where(utf16_length("token") >= min_length)
     return long_tokens.join(known, "token", "left_anti").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
@@ -431,8 +411,7 @@ def pos_profile(texts: DataFrame, dictionary_lines: DataFrame, min_length: int =
     UTF-16 units count. ``pos_counts`` maps each present class to its
     occurrences.
     """
-    side = bounded_broadcast(profile_dictionary(dictionary_lines, min_length), rows_at_most=dictionary_lines)
-    matched = tokens(texts).join(side, "token")
+    matched = tokens(texts).join(profile_dictionary(dictionary_lines, min_length), "token")
     per_class = matched.groupBy("length", "pos").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_palindrome").alias("p")
     )

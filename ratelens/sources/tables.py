@@ -33,8 +33,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     first line number, and each line adds its position within the split. Bytes
     that are no valid UTF-8 become replacement characters.
     """
-    from ratelens.operators.joins import bounded_broadcast
-
     rows = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -48,6 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.select(
         "source_file", "_block", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = rows.join(bounded_broadcast(blocks), ["source_file", "_block"])
+    # One small row per split, of which Spark's driver keeps a record anyway.
+    numbered = rows.join(F.broadcast(blocks), ["source_file", "_block"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("long")
     return numbered.select("source_file", line_no.alias("line_no"), "value")

@@ -8,9 +8,11 @@ import os
 import zipfile
 import zlib
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from ratelens.operators import files as fx
 from ratelens.plans import ingest
 
 
@@ -165,7 +167,7 @@ def test_line_counts_follow_line_endings(spark, tmp_folder):
     manifest = _manifest(spark, [("file", "https://h/a.txt.gz", "/l/a.txt.gz"), ("file", "https://h/e.txt.gz", "/l/e.txt.gz")])
     root = os.path.join(tmp_folder, "storage")
     status = ingest.ingest_compressed(manifest, objects, root, os.path.join(tmp_folder, "st"))
-    got = {r.path: (r.n_lines, r.n_tokens) for r in ingest.ingested_line_counts(spark, root, status).collect()}
+    got = {r.path: (r.n_lines, r.n_tokens) for r in ingest.ingested_line_counts(root, status).collect()}
     assert got["/l/a.txt"] == (5, 7)
 
 
@@ -303,3 +305,29 @@ def test_bad_members_do_not_stop_other_requests(spark, tmp_folder):
                 assert _md5(f.read()) == r.md5
     members = ingest.expand_archives(manifest, objects).where("request_id <= 2").collect()
     assert sorted((r.request_id, r.member) for r in members) == [(1, None), (2, None)]
+
+
+def test_lines_and_tokens_of_pieces():
+    text = b"one two\r\nthree\x0bfour\r\rfive\n\xff six"
+    for size in (1, 2, 3, 5, 100):
+        pieces = [text[i : i + size] for i in range(0, len(text), size)]
+        assert fx.lines_and_tokens(pieces) == (5, 6)
+    assert fx.lines_and_tokens([]) == (0, 0)
+    assert fx.lines_and_tokens([b"a\r"]) == (1, 1)
+
+
+def test_counts_of_files_with_hidden_names(spark, tmp_folder):
+    for name in ("_a.txt", ".b.txt"):
+        (Path(tmp_folder) / name).write_bytes(b"two words\n")
+    rows = [(1, "http://h/_a.txt", "/_a.txt", "no_codec"), (2, "http://h/.b.txt", "/.b.txt", "no_codec")]
+    status = spark.createDataFrame(rows, "request_id long, url string, path string, status string")
+    got = ingest.ingested_line_counts(f"file://{tmp_folder}", status).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "/_a.txt", 1, 2), (2, "/.b.txt", 1, 2)]
+
+
+def test_describing_objects_moves_no_bytes(spark, sf0001):
+    tables = [spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("fetch_manifest", "remote_objects")]
+    for job in (ingest.fetch_urls, ingest.decompress_files, ingest.expand_archives, ingest.list_archive_members):
+        plan = job(*tables)._jdf.queryExecution().optimizedPlan().toString()
+        above_join = plan[: plan.index("Join")]
+        assert "content" not in above_join

@@ -65,7 +65,7 @@ def test_host_stats(spark, tmp_folder):
     )
     root = os.path.join(tmp_folder, "root")
     status = ingest.ingest_compressed(manifest, objects, root, os.path.join(tmp_folder, "st"))
-    got = {r.host: (r.n_files, r.n_lines, r.mean_tokens_per_line) for r in ingest.ingested_host_stats(spark, root, status).collect()}
+    got = {r.host: (r.n_files, r.n_lines, r.mean_tokens_per_line) for r in ingest.ingested_host_stats(root, status).collect()}
     assert got == {"a.example": (2, 3, 6 / 3), "b.example": (1, 2, 5 / 2)}
 
 

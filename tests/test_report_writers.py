@@ -54,6 +54,23 @@ def test_text_lines_input(spark, tmp_folder):
     assert _read(out) == ["1 Elm St Palo Alto, CA 94301\t2"]
 
 
+def test_text_jobs_read_text_files(spark, tmp_folder):
+    # Invented words, made up for the test: CRLF word lists and a text with a byte that is no valid UTF-8.
+    files = {"text": b"good day\xff\nbad good\n", "positive": b"good\r\nfine\r\n", "negative": b"bad\r\n", "dictionary": b"level\\N\r\n"}
+    paths = {name: os.path.join(tmp_folder, f"{name}.txt") for name in files}
+    for name, data in files.items():
+        with open(paths[name], "wb") as f:
+            f.write(data)
+    out = os.path.join(tmp_folder, "totals")
+    reports.write_sentiment_report(spark, paths["text"], f"{paths['positive']},{paths['negative']}", out)
+    assert _read(out) == ["Total count of positive words:\t2", "Total count of negative words:\t1"]
+    with open(paths["text"], "wb") as f:
+        f.write(b"a level \xff level\n")
+    out = os.path.join(tmp_folder, "profile")
+    reports.write_pos_report(spark, paths["text"], paths["dictionary"], out)
+    assert _read(out) == ["Length:5\t{Total Count: 2 ={Palindromes: 2 ={Noun=2}}}"]
+
+
 def test_quarantine_writes_both_sides(spark, sf0001, tmp_folder):
     from ratelens.plans import quality
 
