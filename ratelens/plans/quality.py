@@ -19,8 +19,7 @@ from ratelens.sources.tables import read_table
 PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def quarantine_business_lines(lines: DataFrame) -> DataFrame:
-    """Every listing line with ``n_fields`` and a reason: too_few_fields, empty_id, extra_fields or null."""
+def _with_business_reason(lines: DataFrame) -> DataFrame:
     f = split_fields("value", "^")
     n = F.size(f)
     reason = (
@@ -28,10 +27,12 @@ def quarantine_business_lines(lines: DataFrame) -> DataFrame:
         .when(field(f, 0) == "", F.lit("empty_id"))
         .when(n > 3, F.lit("extra_fields"))
     )
-    quarantined = (n < 3) | (field(f, 0) == "")
-    return lines.select(
-        "source_file", "line_no", n.alias("n_fields"), reason.alias("reason"), quarantined.alias("quarantined")
-    )
+    return lines.withColumns({"n_fields": n, "reason": reason, "quarantined": (n < 3) | (field(f, 0) == "")})
+
+
+def quarantine_business_lines(lines: DataFrame) -> DataFrame:
+    """Every listing line with ``n_fields`` and a reason: too_few_fields, empty_id, extra_fields or null."""
+    return _with_business_reason(lines).select("source_file", "line_no", "n_fields", "reason", "quarantined")
 
 
 def quarantine_business_lines_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,12 +46,7 @@ SELECT source_file, line_no, CAST(n AS INTEGER) AS n_fields,
 FROM (SELECT *, string_split(rtrim(value, '^'), '^') AS f, len(string_split(rtrim(value, '^'), '^')) AS n FROM business_lines)"""
 
 
-def quarantine_review_lines(lines: DataFrame) -> DataFrame:
-    """Every review line with the first applicable reason, or null for a clean line.
-
-    Reasons in order: field_count (not four fields), header, empty_business,
-    bad_rating (not a plain decimal number between 1 and 5 after trimming).
-    """
+def _with_review_reason(lines: DataFrame) -> DataFrame:
     f = split_fields("value", "^")
     rating_text = trim_control(field(f, 3))
     rating = rating_text.try_cast("double")
@@ -61,9 +57,17 @@ def quarantine_review_lines(lines: DataFrame) -> DataFrame:
         .when(field(f, 2) == "", F.lit("empty_business"))
         .when(bad_rating, F.lit("bad_rating"))
     )
-    return lines.select("source_file", "line_no", reason.alias("reason")).withColumn(
-        "quarantined", F.col("reason").isNotNull()
-    )
+    return lines.withColumn("reason", reason)
+
+
+def quarantine_review_lines(lines: DataFrame) -> DataFrame:
+    """Every review line with the first applicable reason, or null for a clean line.
+
+    Reasons in order: field_count (not four fields), header, empty_business,
+    bad_rating (not a plain decimal number between 1 and 5 after trimming).
+    """
+    labelled = _with_review_reason(lines)
+    return labelled.select("source_file", "line_no", "reason", F.col("reason").isNotNull().alias("quarantined"))
 
 
 def quarantine_review_lines_in(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,32 +94,26 @@ SELECT source_file, line_no, reason, reason IS NOT NULL AS quarantined FROM c"""
 def write_business_quarantine(lines: DataFrame, parsed_path: str, quarantine_path: str) -> None:
     """Write usable listing lines, parsed, and quarantined lines with their reason.
 
-    Both sides come from one labelled pass over the lines, so every line lands
-    in exactly one of the two tables; neither folder may exist yet.
+    Every line, repeated ones included, lands in exactly one of the two tables;
+    neither folder may exist yet.
     """
     from ratelens.sources.listings import parse_businesses
 
-    labelled = parse_businesses(lines).join(
-        quarantine_business_lines(lines).select("source_file", "line_no", "reason", "quarantined").dropDuplicates(
-            ["source_file", "line_no"]
-        ),
-        ["source_file", "line_no"],
-    )
-    labelled.where(~F.col("quarantined")).drop("quarantined").write.mode("errorifexists").parquet(parsed_path)
-    bad = lines.join(labelled.where("quarantined").select("source_file", "line_no", "reason"), ["source_file", "line_no"])
-    bad.dropDuplicates(["source_file", "line_no"]).write.mode("errorifexists").parquet(quarantine_path)
+    labelled = _with_business_reason(lines)
+    unusable = F.coalesce("quarantined", F.lit(True))
+    parse_businesses(labelled.where(~unusable)).write.mode("errorifexists").parquet(parsed_path)
+    bad = labelled.where(unusable).select(*lines.columns, F.coalesce("reason", F.lit("too_few_fields")).alias("reason"))
+    bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
 def write_review_quarantine(lines: DataFrame, reviews_path: str, quarantine_path: str) -> None:
-    """Write clean review lines, parsed, and quarantined lines with their reason."""
+    """Write clean review lines, parsed, and quarantined lines with their reason; each line is in one table."""
     from ratelens.sources.reviews import parse_reviews
 
-    labels = quarantine_review_lines(lines).select("source_file", "line_no", "reason").dropDuplicates(
-        ["source_file", "line_no"]
-    )
-    keyed = lines.join(labels, ["source_file", "line_no"])
-    parse_reviews(keyed.where(F.col("reason").isNull()).drop("reason")).write.mode("errorifexists").parquet(reviews_path)
-    keyed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    labelled = _with_review_reason(lines)
+    clean = labelled.where("reason is null").drop("reason")
+    parse_reviews(clean).write.mode("errorifexists").parquet(reviews_path)
+    labelled.where("reason is not null").write.mode("errorifexists").parquet(quarantine_path)
 
 
 def validate_manifest(manifest: DataFrame) -> DataFrame:

@@ -375,10 +375,14 @@ FROM s ORDER BY avg_rating DESC, business_id LIMIT 10"""
 # ---------------------------------------------------------------- sketches
 
 
-def approx_distinct_reviewers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per business: HyperLogLog++ estimate of distinct users and the exact line count."""
+def approx_distinct_reviewers(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per business: estimate of distinct users and the exact line count.
+
+    The sketch of a business with few reviewers stays small; a full one has
+    ``2 ** log_buckets`` buckets and a standard error of about 1%.
+    """
     return parse_reviews(lines).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers_est"), F.count(F.lit(1)).alias("n_lines")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("reviewers_est"), F.count(F.lit(1)).alias("n_lines")
     )
 
 

@@ -75,8 +75,8 @@ def test_quarantine_writes_both_sides(spark, sf0001, tmp_folder):
     from ratelens.plans import quality
 
     lines = spark.read.parquet(os.path.join(sf0001, "business_lines.parquet"))
+    lines = lines.union(lines.limit(50))  # repeated lines
     good, bad = os.path.join(tmp_folder, "good"), os.path.join(tmp_folder, "bad")
     quality.write_business_quarantine(lines, good, bad)
-    n_distinct = lines.dropDuplicates(["source_file", "line_no"]).count()
-    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() >= n_distinct
+    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == lines.count()
     assert spark.read.parquet(bad).where("reason is null").count() == 0
