@@ -8,9 +8,11 @@ their order, and so with edit similarity. Candidates are then aligned within a
 band and linked if at least 80% of the words match.
 
 Every document is first aligned with one other: the first document of most of
-its groups with a common sample. Linked documents count as one class from
-there on, and only one document of each class still meets the other classes of
-a group, so a group of thousands of copies never makes all its pairs.
+its groups with a common sample. Linked documents count as one class from there
+on. All other candidates of different classes are then compared by lengths and
+word pairs, which bound their edits from below, and those that pass are aligned
+in rounds: a few pairs between any two classes first, and the rest only if these
+have not joined the two. No candidate is left out unless it can't change a class.
 """
 
 from __future__ import annotations
@@ -31,11 +33,10 @@ WORDS_PER_RUN = 5
 SAMPLES = 24
 RUNS_PER_SAMPLE = 2
 LEAST_SIMILARITY = 0.8
-# Classes are compared if two of their documents agree in so many samples. Texts that share
-# 80% of their word runs agree in about 15 of 24, and in fewer than 4 once in millions of pairs.
-SAMPLES_IN_COMMON = 4
-# Groups of more classes are parted before their classes are compared; the pairs found stay the same.
-CLASSES_AT_ONCE = 256
+# Texts of a group that are compared with each other at once.
+TEXTS_AT_ONCE = 1024
+# Pairs between any two classes that a round aligns at most; the last round aligns all that are left.
+PAIRS_BY_ROUND = (1, 64, None)
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -43,8 +44,8 @@ SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 CELLS_AT_ONCE = 1 << 20
 BLOCK = 32
-# Groups of words whose counts are noted as odd or even.
-PARITIES = 1024
+# Groups of word pairs whose counts are noted as odd or even.
+PARITIES = 2048
 # Words up to which an alignment is kept in the bits of integers.
 SHORT_TEXT = 4096
 
@@ -113,13 +114,18 @@ def ordered_samples(words: np.ndarray) -> list[int]:
     return out
 
 
-def word_parities(words: np.ndarray) -> list[int]:
-    """One bit for each of ``PARITIES`` groups of words: whether the text holds an odd number of them.
+def word_pairs(words: np.ndarray) -> np.ndarray:
+    """One hash for each two neighbouring words."""
+    return mixed(words[:-1] * BASE + words[1:])
 
-    An edited word changes two bits at most, so half the differing bits bound the edits from below.
+
+def pair_parities(words: np.ndarray) -> bytes:
+    """One bit for each of ``PARITIES`` groups of word pairs: whether the text holds an odd number of them.
+
+    An edited word changes four bits at most, so a quarter of the differing bits bounds the edits from below.
     """
-    odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    odd = np.bincount((word_pairs(words) % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def edits_within(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
@@ -200,7 +206,7 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
         return False
     within = edits_within_bits if longer <= SHORT_TEXT else edits_within
     # An edit changes two pairs of neighbouring words at most, so pairs in common bound the edits from below.
-    pairs_a, pairs_b = (mixed(x[:-1] * BASE + x[1:]) for x in (a, b))
+    pairs_a, pairs_b = word_pairs(a), word_pairs(b)
     pairs, counts = np.unique(np.concatenate([pairs_a, pairs_b]), return_counts=True)
     own = np.bincount(np.searchsorted(pairs, pairs_a), minlength=len(pairs))
     return int(np.minimum(own, counts - own).sum()) >= longer - 1 - 2 * limit and within(a, b, limit)
@@ -221,12 +227,12 @@ def _sampled(documents: DataFrame) -> DataFrame:
     def start():
         def sample(doc_id: int, key: bytes, text: str | None) -> Iterator[tuple]:
             words = word_hashes(text or "")
-            yield doc_id, bytes(key), len(words), ordered_samples(words), word_parities(words)
+            yield doc_id, bytes(key), len(words), ordered_samples(words), pair_parities(words)
 
         return sample
 
     rows = documents.select("doc_id", text_key().alias("key"), "text")
-    columns = {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>", "parities": "array<long>"}
+    columns = {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>", "parities": "binary"}
     return map_rows(rows, start, columns)
 
 
@@ -249,54 +255,69 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_rows(both.select("a", "b", "text_a", "text_b"), start, {"a": "binary", "b": "binary"})
 
 
-def _class_pairs(speakers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts that speak for different classes of a group and agree in enough samples.
+class _Candidates:
+    """Takes the texts of one part after the other and yields the pairs ``a, b`` that could be similar."""
+
+    def __init__(self):
+        self.part: int | None = None
+        self.rows: list[tuple] = []
+
+    def __call__(self, part: int, *row) -> Iterator[tuple]:
+        if part != self.part:
+            yield from self.finish()
+            self.part = part
+        self.rows.append(row)
+
+    def finish(self) -> Iterator[tuple]:
+        rows, self.rows = self.rows, []
+        if len(rows) < 2:
+            return
+        number, sides, keys, labels, n_words, samples, parities = zip(*rows)
+        side, length = np.array(sides), np.array(n_words)
+        label = np.unique(np.array([bytes(x).hex() for x in labels]), return_inverse=True)[1]
+        sample = np.array(samples, np.int64)
+        odd = np.frombuffer(b"".join(parities), np.uint64).reshape(len(rows), -1)
+        second = np.flatnonzero(side == 2)
+        for i in np.flatnonzero(side < 2):
+            others = second if side[i] else np.arange(i + 1, len(rows))
+            others = others[label[others] != label[i]]
+            limit = ((1 - LEAST_SIMILARITY) * np.maximum(length[others], length[i]) + 1e-9).astype(np.int64)
+            alike = np.abs(length[others] - length[i]) <= limit
+            others, limit = others[alike], limit[alike]
+            # A pair counts only in the group of the first sample that it has in common.
+            first = (sample[others] == sample[i]).argmax(axis=1) == number[i]
+            others, limit = others[first], limit[first]
+            near = np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64) <= 4 * limit
+            for j in others[near]:
+                a, b = sorted((bytes(keys[i]), bytes(keys[j])))
+                yield a, b
+
+
+def _class_pairs(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of texts of different classes that agree in a sample and could be similar, each once.
 
-    A group of many classes, which a common passage brings together, is first
-    parted by each further sample of its members. A pair agrees in
-    ``SAMPLES_IN_COMMON`` samples, so it meets again in some part as long as a
-    group is parted by no more samples than that, the group's own included. It
-    counts only in the first group where both texts speak, and there only in
-    the part made by the first samples they agree in, so each pair comes once.
+    The members of a large group are dealt into blocks, and every two blocks meet in a part of their own.
     """
-    spoken = speakers.groupBy("key").agg(F.bit_or(F.expr("shiftleft(1L, number)")).alias("spoken"))
-    known = _saved(nodes.join(spoken, "key"), "speaking-texts")
-    samples = known.select("key", F.posexplode("samples").alias("next", "next_sample"))
-    part = speakers.select(F.xxhash64("number", "sample").alias("part"), "number", F.lit(-1).alias("last"), F.lit(0).cast("long").alias("taken"), "key", "label")
-    compared = ("n_words", "samples", "parities", "spoken")
-    found = None
-    for agreed in range(1, SAMPLES_IN_COMMON + 1):
-        at_once = F.col("classes") <= CLASSES_AT_ONCE if agreed < SAMPLES_IN_COMMON else F.lit(True)
-        sizes = part.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-        sized = _saved(part.join(sizes, "part"), "class-groups")
-        small = sized.where(at_once).join(known.select("key", *compared), "key")
-        left = small.select("part", "number", "last", "taken", *(F.col(c).alias(f"{c}_a") for c in ("key", "label", *compared)))
-        right = small.select("part", *(F.col(c).alias(f"{c}_b") for c in ("key", "label", *compared)))
-        # Texts of too different lengths or words can't be similar.
-        limit = F.floor((1 - LEAST_SIMILARITY) * F.greatest("n_words_a", "n_words_b") + 1e-9)
-        alike = F.abs(F.col("n_words_a") - F.col("n_words_b")) <= limit
-        changes = F.zip_with("parities_a", "parities_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        near = F.aggregate(changes, F.lit(0), lambda n, x: n + x) <= 2 * limit
-        # The samples in common as bits; those up to the last one used must be the ones that made the part.
-        equal = F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int").cast("string"))
-        in_common = F.conv(F.reverse(F.array_join(equal, "")), 2, 10).cast("long")
-        before = F.expr("shiftleft(1L, last + 1) - 1").bitwiseAND(F.expr("~shiftleft(1L, number)"))
-        first_part = in_common.bitwiseAND(before) == F.col("taken")
-        groups = in_common.bitwiseAND(F.col("spoken_a")).bitwiseAND(F.col("spoken_b"))
-        first_group = groups.bitwiseAND(-groups) == F.expr("shiftleft(1L, number)")
-        agree = (F.bit_count(in_common) >= SAMPLES_IN_COMMON) & first_group & first_part
-        pairs = left.join(right, "part").where((F.col("label_a") < F.col("label_b")) & alike & near & agree)
-        pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
-        found = pairs if found is None else found.union(pairs)
-        large = sized.where(~at_once)
-        if large.isEmpty():
-            break
-        parted = large.join(samples, "key").where("next > last and next <> number")
-        taken = F.col("taken").bitwiseOR(F.expr("shiftleft(1L, next)"))
-        part = parted.select(
-            F.xxhash64("part", "next", "next_sample").alias("part"), "number", F.col("next").alias("last"), taken.alias("taken"), "key", "label"
-        )
-    return found
+    group = ["number", "sample"]
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed_groups = sizes.where("low <> high").select(*group, F.ceil(F.col("n") / TEXTS_AT_ONCE).alias("blocks"))
+    members = placed.join(mixed_groups, group).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.xxhash64(*group, F.least("block", "other"), F.greatest("block", "other"))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    rows = met.select(part.alias("part"), "number", side.alias("side"), "key", "label")
+    rows = rows.join(nodes.select("key", "n_words", "samples", "parities"), "key")
+    rows = rows.select("part", "number", "side", "key", "label", "n_words", "samples", "parities")
+    return map_rows(rows.repartition("part").sortWithinPartitions("part"), _Candidates, {"a": "binary", "b": "binary"})
+
+
+def _between_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different classes, with these as ``low`` and ``high``."""
+    for side in ("a", "b"):
+        names = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
+        pairs = pairs.join(names, side, "left").withColumn(f"label_{side}", F.coalesce(f"label_{side}", side))
+    pairs = pairs.where("label_a <> label_b")
+    return pairs.select("a", "b", F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high"))
 
 
 def copy_classes(documents: DataFrame) -> DataFrame:
@@ -325,17 +346,23 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     links = _saved(_linked(to_first, texts), "links")
     labels = _saved(connected_components(links, "a", "b"), "classes")
 
-    # One document of each class in a group meets those of the group's other classes.
     placed = shared.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    speakers = placed.groupBy("number", "sample", "label").agg(
-        F.min(F.struct(F.xxhash64("key", "number").alias("order"), F.col("key"))).getField("key").alias("key")
-    )
-    across = _class_pairs(_saved(speakers, "speakers"), nodes)
     # The first document of a group has the smallest key.
-    across = across.join(to_first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = _saved(_linked(_saved(across, "class-pairs"), texts), "further-links")
-    if not more.isEmpty():
-        labels = _saved(connected_components(links.union(more), "a", "b"), "classes")
+    tested = to_first.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    left = _saved(_class_pairs(placed, nodes).join(tested, ["a", "b"], "left_anti"), "class-pairs")
+    for at_once in PAIRS_BY_ROUND:
+        left = _saved(_between_classes(left, labels), "untested-pairs")
+        if left.isEmpty():
+            break
+        now = left
+        if at_once:
+            drawn = left.groupBy("low", "high", F.pmod(F.xxhash64("a", "b"), F.lit(at_once)).alias("draw"))
+            now = _saved(drawn.agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"), "drawn-pairs")
+        more = _saved(_linked(now.select("a", "b"), texts), "further-links")
+        left = left.select("a", "b").join(now, ["a", "b"], "left_anti")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = _saved(connected_components(links, "a", "b"), "classes")
 
     labelled = rows.select("doc_id", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "key"))
