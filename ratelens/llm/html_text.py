@@ -48,28 +48,36 @@ FURNITURE_WORDS = {
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }
 ARTICLE_WORDS = {"articlebody", "main"}
+# Comments stay furniture however long they are; names such as comments-open only tell a page's state.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?![\w-]*[-_](?:open|enabled|closed|on|off)(?:\s|$))", re.I)
+# Names such as has-sidebar say what stands beside or inside an element, not what it is.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:[\w-]+[-_])?(?:has|with|without|no)[-_][\w-]+", re.I)
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text, link characters, article number, line belongs to furniture]`` for every block."""
+    """Collects ``[text, link characters, article number, line belongs to furniture, wrappers]`` for every block.
+
+    Wrappers are the numbers of the enclosing elements that are furniture unless they hold most of the page's text.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, article, furniture, silent
+        self.lines: list[tuple[str, int, int, bool, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []  # tag, article, furniture, silent, wrappers
         self.parts: list[str] = []
-        self.linked = self.in_link = self.articles = self.breaks = 0
+        self.linked = self.in_link = self.articles = self.breaks = self.wrappers = 0
         self.in_heading = False
 
-    def _here(self) -> tuple[str, int, bool, bool]:
-        return self.open[-1] if self.open else ("", 0, False, False)
+    def _here(self) -> tuple[str, int, bool, bool, tuple[int, ...]]:
+        return self.open[-1] if self.open else ("", 0, False, False, ())
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, article, furniture, _ = self._here()
-            self.lines.append((text, self.linked, article, furniture and not (article and tag == "header" and self.in_heading)))
+            tag, article, furniture, _, wrappers = self._here()
+            furniture = furniture and not (article and tag == "header" and self.in_heading)
+            self.lines.append((text, self.linked, article, furniture, wrappers))
         self.parts.clear()
         self.linked = 0
 
@@ -91,19 +99,24 @@ class _Lines(HTMLParser):
         if tag not in CONTAINERS:
             return
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
+        marks = LAYOUT.sub(" ", marks)
         words = {w.lower() for w in WORDS.findall(marks)} | set(marks.lower().split()) if marks else set()
-        _, article, furniture, silent = self._here()
+        _, article, furniture, silent, wrappers = self._here()
         marked = bool(words & FURNITURE_WORDS)
         if tag in ("article", "main", "body") and not marked:
             # An article is not part of a menu or header that was left open before it.
             while self.open and self.open[-1][0] in ("nav", "header", "head"):
                 self.open.pop()
-            _, article, furniture, silent = self._here()
+            _, article, furniture, silent, wrappers = self._here()
         if not article and not marked and (tag in ("article", "main") or words & ARTICLE_WORDS):
             self.articles += 1
             article = self.articles
-        own = tag in FURNITURE or (marked and tag not in ("html", "body"))
-        self.open.append((tag, article, furniture or own, silent or tag in SILENT))
+        marked = marked and tag not in ("html", "body")
+        own = tag in FURNITURE and tag != "form" or marked and bool(COMMENTS.search(marks))
+        if not own and (marked or tag == "form"):
+            self.wrappers += 1
+            wrappers = (*wrappers, self.wrappers)
+        self.open.append((tag, article, furniture or own, silent or tag in SILENT, wrappers))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in CONTAINERS:
@@ -153,6 +166,18 @@ def stretches(weights: list[int], window: int = WINDOW) -> list[tuple[int, int,
     return found
 
 
+def without_wrappers(lines: list[tuple[str, int, int, bool, tuple[int, ...]]]) -> list[tuple[str, int, int, bool]]:
+    """The lines with the final word on furniture: a wrapper that holds most of the page's text is none."""
+    held: dict[int, int] = {}
+    total = 0
+    for text, linked, _, furniture, wrappers in lines:
+        if not furniture:
+            total += len(text) - linked
+            for w in wrappers:
+                held[w] = held.get(w, 0) + len(text) - linked
+    return [(*line[:3], line[3] or any(2 * held.get(w, 0) <= total for w in line[4])) for line in lines]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, one on each line; empty if there is none."""
     if not html:
@@ -160,7 +185,7 @@ def main_text(html: str | None) -> str:
     page = _Lines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    lines = without_wrappers(page.lines)
     sizes: dict[int, int] = {}
     for text, _, article, furniture in lines:
         if article and not furniture:
