@@ -20,7 +20,7 @@ from ratelens.llm.rows import map_rows
 from ratelens.sources.tables import read_table
 
 WINDOW = 3
-# A stretch of text beside the densest one counts if its densest window has this share of it.
+# A stretch of text outside the densest one's container counts if its densest window has this share of it.
 SIDE_STRETCH_SHARE = 0.2
 
 # Elements whose content is never shown as text.
@@ -56,17 +56,19 @@ WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text, link characters, article number, line belongs to furniture, wrappers]`` for every block.
+    """Collects ``[text, link characters, article number, line belongs to furniture, wrappers, containers]`` for every block.
 
     Wrappers are the numbers of the enclosing elements that are furniture unless they hold most of the page's text.
+    Containers are the numbers of all enclosing elements, the innermost last.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []  # tag, article, furniture, silent, wrappers
+        self.numbers: list[int] = []  # of the open elements
         self.parts: list[str] = []
-        self.linked = self.in_link = self.articles = self.breaks = self.wrappers = 0
+        self.linked = self.in_link = self.articles = self.breaks = self.wrappers = self.containers = 0
         self.in_heading = False
 
     def _here(self) -> tuple[str, int, bool, bool, tuple[int, ...]]:
@@ -77,7 +79,7 @@ class _Lines(HTMLParser):
         if text:
             tag, article, furniture, _, wrappers = self._here()
             furniture = furniture and not (article and tag == "header" and self.in_heading)
-            self.lines.append((text, self.linked, article, furniture, wrappers))
+            self.lines.append((text, self.linked, article, furniture, wrappers, tuple(self.numbers[: len(self.open)])))
         self.parts.clear()
         self.linked = 0
 
@@ -116,6 +118,8 @@ class _Lines(HTMLParser):
         if not own and (marked or tag == "form"):
             self.wrappers += 1
             wrappers = (*wrappers, self.wrappers)
+        self.containers += 1
+        self.numbers[len(self.open) :] = [self.containers]
         self.open.append((tag, article, furniture or own, silent or tag in SILENT, wrappers))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -166,11 +170,11 @@ def stretches(weights: list[int], window: int = WINDOW) -> list[tuple[int, int,
     return found
 
 
-def without_wrappers(lines: list[tuple[str, int, int, bool, tuple[int, ...]]]) -> list[tuple[str, int, int, bool]]:
+def without_wrappers(lines: list[tuple[str, int, int, bool, tuple[int, ...], tuple[int, ...]]]) -> list[tuple[str, int, int, bool]]:
     """The lines with the final word on furniture: a wrapper that holds most of the page's text is none."""
     held: dict[int, int] = {}
     total = 0
-    for text, linked, _, furniture, wrappers in lines:
+    for text, linked, _, furniture, wrappers, _ in lines:
         if not furniture:
             total += len(text) - linked
             for w in wrappers:
@@ -192,8 +196,9 @@ def main_text(html: str | None) -> str:
             sizes[article] = sizes.get(article, 0) + len(text)
     chosen = max(sizes, key=lambda a: (sizes[a], -a)) if sizes else None
     weights: list[int] = []
+    containers: list[tuple[int, ...]] = []
     texts: list[str] = []
-    for text, linked, article, furniture in lines:
+    for (text, linked, article, furniture), line in zip(lines, page.lines):
         if chosen and article == chosen:
             if furniture:
                 continue
@@ -203,10 +208,21 @@ def main_text(html: str | None) -> str:
         # Furniture, and all that lies outside the article, parts the text before it from the text after it.
         apart = WINDOW if furniture or chosen and article != chosen else 1
         weights += [weight] * apart
+        containers += [line[5]] * apart
         texts += [text if weight or apart == 1 else ""] * apart
     found = stretches(weights)
-    least = SIDE_STRETCH_SHARE * max((peak for _, _, peak in found), default=0)
-    return "\n".join(t for start, end, peak in found if chosen or peak >= least for t in texts[start:end] if t)
+    if not chosen and found:
+        start, end, densest = max(found, key=lambda f: f[2])
+        held: dict[int, int] = {}
+        for i in range(start, end):
+            inner = containers[i][-1] if containers[i] else 0
+            held[inner] = held.get(inner, 0) + weights[i]
+        home = max(held, key=held.__getitem__)
+        found = [
+            f for f in found
+            if f[2] >= SIDE_STRETCH_SHARE * densest or not home or any(home in c for c in containers[f[0] : f[1]])
+        ]
+    return "\n".join(t for start, end, _ in found for t in texts[start:end] if t)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
