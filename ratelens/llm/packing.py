@@ -1,8 +1,9 @@
 """Pack tokenized documents into sequences of a fixed length, with as few sequences as possible.
 
-Every task packs the pieces of its own documents, several thousand at a time,
-so nothing is shuffled and memory is bounded. Pieces are first placed by best
-fit, longest first. A local search then works on the underfull sequences: it
+Documents are cut into pieces, which are stored without their texts. The pieces
+are dealt out evenly over tasks of bounded size, so each task has short ones to
+fill up its long ones, however the documents are ordered. There, pieces are
+first placed by best fit, longest first. A local search then works on the underfull sequences: it
 takes the emptiest one and moves a piece out of it, or swaps one piece for a
 shorter one or two pieces for one, always by the exchange that raises the sum
 of squared fills most. Sequences that become empty in this way are dropped.
@@ -12,17 +13,22 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelens.llm.rows import map_rows
 from ratelens.llm.token_ids import read_file, shared_tokenizer, tokenizer_path
+from ratelens.operators.workspace import scratch_dir
 from ratelens.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 PIECES_AT_ONCE = 16_384
+# Sequences of several pieces are numbered from here on, those of one full piece from 0.
+FIRST_SHARED_SEQUENCE = 1 << 62
 
 
 def best_fit(lengths: list[int], size: int) -> list[list[int]]:
@@ -129,39 +135,45 @@ def pack_documents(
         read_file(tokenizer or tokenizer_path("byte_bpe_50k.json"))
     )
 
+    def start_cutting():
+        memory = shared_tokenizer(definition.value)
+        sequences = count(TaskContext.get().partitionId() << 40)
+
+        def pieces(doc_id: int, text: str | None) -> Iterator[tuple]:
+            ids = memory.encode(text or "") + end_id.to_bytes(4, "little")
+            for number, (start, length) in enumerate(cut(len(ids) // 4, size)):
+                crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
+                yield doc_id, number, start, length, crc, next(sequences) if length == size else None, 0
+
+        return pieces
+
     class Packer:
         def __init__(self):
-            self.memory = shared_tokenizer(definition.value)
-            self.waiting: list[tuple] = []
-            self.next_sequence = TaskContext.get().partitionId() << 40
+            self.rows: list[tuple] = []
 
-        def __call__(self, doc_id: int, text: str | None) -> Iterator[tuple]:
-            ids = self.memory.encode(text or "") + end_id.to_bytes(4, "little")
-            for number, (start, length) in enumerate(cut(len(ids) // 4, size)):
-                row = (doc_id, number, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]))
-                if length == size:
-                    yield *row, self.next_sequence, 0
-                    self.next_sequence += 1
-                else:
-                    self.waiting.append(row)
-            if len(self.waiting) >= PIECES_AT_ONCE:
-                yield from self.finish()
+        def __call__(self, *row) -> tuple:
+            self.rows.append(row)
+            return ()
 
         def finish(self) -> Iterator[tuple]:
-            rows, self.waiting = self.waiting, []
-            lengths = [row[3] for row in rows]
-            for bin_rows in empty_bins_by_exchange(best_fit(lengths, size), lengths, size):
+            lengths = [row[3] for row in self.rows]
+            first = FIRST_SHARED_SEQUENCE + (TaskContext.get().partitionId() << 40)
+            for sequence, bin_rows in enumerate(empty_bins_by_exchange(best_fit(lengths, size), lengths, size), first):
                 offset = 0
                 for i in bin_rows:
-                    yield *rows[i], self.next_sequence, offset
+                    yield *self.rows[i], sequence, offset
                     offset += lengths[i]
-                self.next_sequence += 1
 
     fields = {
         "doc_id": "long", "piece": "int", "start": "long", "length": "long",
         "ids_crc32": "long", "sequence_id": "long", "offset": "long",
     }
-    return map_rows(documents.select("doc_id", "text"), Packer, fields)
+    path = scratch_dir(documents.sparkSession, "pieces")
+    map_rows(documents.select("doc_id", "text"), start_cutting, fields).write.parquet(path)
+    stored = documents.sparkSession.read.parquet(path)
+    short = stored.where(F.col("sequence_id").isNull()).drop("sequence_id", "offset")
+    dealt = short.repartition(short.count() // PIECES_AT_ONCE + 1)
+    return stored.where(F.col("sequence_id").isNotNull()).union(map_rows(dealt, Packer, fields))
 
 
 def pack_documents_in(spark: SparkSession, tables_dir: str) -> DataFrame:
