@@ -7,14 +7,17 @@ the feed is already a single pre-aggregated row when it reaches the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.address import address_segment, category_array, state_code
+from ratelens.functions.time import utc_date
 from ratelens.operators.ranking import top_k, top_k_per_group
-from ratelens.plans.listings import business_upsert, find_businesses
-from ratelens.plans.reviews import STAR_REVIEWS_SQL, business_review_stats, current_reviews
-from ratelens.plans.sql_parts import CURRENT_LISTING_SQL, LISTING_FIELDS_SQL
+from ratelens.operators.workspace import scratch_dir
+from ratelens.plans.listings import BUSINESS_ADDRESS_HISTORY_SQL, business_address_history, business_upsert, find_businesses
+from ratelens.plans.reviews import STAR_REVIEWS_SQL, business_review_stats, current_reviews, reduce_reviews, review_versions
+from ratelens.plans.sql_parts import CURRENT_LISTING_SQL, LISTING_FIELDS_SQL, TOKENS_SQL
+from ratelens.plans.text import tokens
 from ratelens.sources.listings import listing_rows
 from ratelens.sources.tables import read_table
 
@@ -295,3 +298,121 @@ m AS (
 SELECT category, month, count(DISTINCT c.business_id) AS n_businesses, count(*) AS n_reviews, avg(rating) AS avg_rating
 FROM cat c JOIN m ON c.business_id = m.business_id GROUP BY category, month"""
 )
+
+
+def change_calendar(changes: DataFrame) -> DataFrame:
+    """``day, before, times``: for every UTC day from the first to the last change, the changes before it and those on it.
+
+    ``changes`` has distinct times ``at``. With the calendar, the changes up to any moment
+    are counted by looking up its day, however many there are.
+    """
+    on_day = changes.groupBy(utc_date("at").alias("day")).agg(F.collect_list("at").alias("times"))
+    days = changes.agg(F.explode(F.sequence(F.min(utc_date("at")), F.max(utc_date("at")))).alias("day"))
+    # One row per calendar day.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    all_days = days.join(on_day, "day", "left").withColumn("times", F.coalesce("times", F.array().cast("array<timestamp>")))
+    return all_days.withColumn("before", F.coalesce(F.sum(F.size("times")).over(earlier), F.lit(0)))
+
+
+def rating_by_listing_version(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
+    """Mean rating of each version of a listing, beside that of the version before it.
+
+    A current star review belongs to the version of its business that was valid when it was
+    written, or to the first one if it is older. Listings change only when a snapshot is
+    loaded, so reviews are first summed up per business and time between two loads, inside
+    each task; only these sums meet the versions, also for a business with very many reviews.
+    """
+    versions = business_address_history(business_lines).drop("is_current")
+    loads = versions.select(F.col("valid_from").alias("at")).distinct()
+    calendar = change_calendar(loads)
+    written = current_reviews(review_lines, ("business_id", "rating", "written_at")).where(F.col("written_at").isNotNull())
+    on_day = F.size(F.filter("times", lambda at: at <= F.col("written_at")))
+    # The calendar has one row per day and the loads one per snapshot, so both are small whatever the reviews.
+    dated = written.withColumn("day", utc_date("written_at")).join(F.broadcast(calendar), "day", "left")
+    n_loads, first_day = loads.agg(F.count(F.lit(1)), F.min(utc_date("at"))).first()
+    after = F.when(F.col("day") < F.lit(first_day), 0).otherwise(n_loads)
+    sums = dated.groupBy("business_id", F.coalesce(F.col("before") + on_day, after).alias("epoch")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+
+    numbers = loads.select(F.col("at").alias("valid_from"), F.row_number().over(Window.orderBy("at")).alias("since"))
+    order = Window.partitionBy("business_id").orderBy("valid_from")
+    spans = versions.join(F.broadcast(numbers), "valid_from").select(
+        "*", F.lead("since").over(order).alias("until"), (F.row_number().over(order) == 1).alias("is_first")
+    )
+    spans = spans.withColumn("since", F.when(F.col("is_first"), 0).otherwise(F.col("since")))
+    s, v = sums.alias("s"), spans.alias("v")
+    within = (F.col("s.epoch") >= F.col("v.since")) & (F.col("v.until").isNull() | (F.col("s.epoch") < F.col("v.until")))
+    matched = v.join(s, (F.col("s.business_id") == F.col("v.business_id")) & within, "left")
+    columns = ["business_id", "address", "categories", "valid_from", "valid_to"]
+    rated = matched.groupBy(*[F.col(f"v.{c}") for c in columns]).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_reviews"), (F.sum("total") / F.sum("n")).alias("avg_rating")
+    )
+    return rated.withColumn("prev_avg_rating", F.lag("avg_rating").over(order))
+
+
+def rating_by_listing_version_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_by_listing_version(*_tables(spark, tables_dir))
+
+
+# Each review is matched by comparing its time with every version of its business.
+RATING_BY_LISTING_VERSION_SQL = (
+    STAR_REVIEWS_SQL
+    + f""",
+version AS (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY valid_from) AS k FROM ({BUSINESS_ADDRESS_HISTORY_SQL})
+),
+rated AS (
+  SELECT v.business_id, address, categories, valid_from, valid_to, count(r.review_id) AS n_reviews, avg(rating) AS avg_rating
+  FROM version v LEFT JOIN star_review r ON r.business_id = v.business_id
+    AND (k = 1 OR written_at >= valid_from) AND written_at < coalesce(valid_to, 'infinity')
+  GROUP BY ALL
+)
+SELECT *, lag(avg_rating) OVER (PARTITION BY business_id ORDER BY valid_from) AS prev_avg_rating FROM rated"""
+)
+
+
+def business_keywords(texts: DataFrame, review_lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each business's review texts apart from all review texts.
+
+    A word scores by how often it occurs, times the log of how much more usual it is there
+    than overall. Words are counted per business inside each task, and every further
+    figure comes from these counts.
+    """
+    spark = texts.sparkSession
+    reviewed = reduce_reviews(review_versions(review_lines), ("business_id",)).select("review_id", "business_id")
+    words = tokens(texts, ("review_id",)).groupBy("review_id", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    path = scratch_dir(spark, "business-words")
+    words.join(reviewed, "review_id").groupBy("business_id", "word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    of_business = counts.groupBy("business_id").agg(F.sum("n").alias("t"))
+    of_word = counts.groupBy("word").agg(F.sum("n").alias("c"))
+    all_words = counts.agg(F.sum("n")).first()[0] or 1
+    ratio = (F.col("n") / F.col("t")) / (F.col("c") / F.lit(all_words))
+    scored = counts.join(of_word, "word").join(of_business, "business_id").select(
+        "business_id", "word", "n", F.round(F.col("n") * F.log(ratio), 6).alias("score")
+    )
+    best = top_k_per_group(scored.where(F.col("score") > 0), ["business_id"], [F.desc("score"), F.col("word")], k)
+    return best.select("business_id", "rank", "word", "n", "score")
+
+
+def business_keywords_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business_keywords(read_table(spark, tables_dir, "review_texts"), read_table(spark, tables_dir, "review_lines"))
+
+
+BUSINESS_KEYWORDS_SQL = (
+    STAR_REVIEWS_SQL
+    + f""", {TOKENS_SQL},
+bw AS (
+  SELECT business_id, token AS word, count(*) AS n FROM token JOIN review_current USING (review_id) GROUP BY ALL
+),
+scored AS (
+  SELECT business_id, word, n,
+         round(n * ln((n / sum(n) OVER (PARTITION BY business_id)) / (sum(n) OVER (PARTITION BY word) / sum(n) OVER ())), 6) AS score
+  FROM bw
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS INTEGER) AS rank FROM scored WHERE score > 0
+)
+SELECT business_id, rank, word, n, score FROM ranked WHERE rank <= 10"""
+)

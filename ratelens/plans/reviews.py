@@ -501,3 +501,40 @@ m AS (SELECT business_id, avg(rating) AS business_mean FROM star_review GROUP BY
 SELECT user_id, count(*) AS n_reviews, avg(rating - business_mean) AS bias
 FROM star_review JOIN m USING (business_id) GROUP BY user_id"""
 )
+
+
+def reviewer_retention(lines: DataFrame) -> DataFrame:
+    """Of the users who wrote their first review in a month, how many write again in each later month.
+
+    Over current star reviews with a written time, by UTC month. Each user is reduced to their
+    distinct months, inside each task first, so a user with very many reviews is as small as any other.
+    """
+    written = current_reviews(lines, ("user_id", "rating", "written_at")).where(F.col("written_at").isNotNull())
+    months = written.groupBy("user_id").agg(F.collect_set(utc_month("written_at")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_active"))
+    # All users of a cohort are active in its own month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "n_active", (F.col("n_active") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def reviewer_retention_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_retention(_lines(spark, tables_dir))
+
+
+REVIEWER_RETENTION_SQL = (
+    STAR_REVIEWS_SQL
+    + """,
+m AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', written_at)) AS DATE) AS month
+  FROM star_review WHERE written_at IS NOT NULL
+),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS n_active, count(*) / cohort_size AS retention
+FROM m JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""
+)
