@@ -14,6 +14,7 @@ TABLES = (
     "business_lines",
     "review_lines",
     "review_texts",
+    "review_text_feed",
     "lexicon_lines",
     "pos_dictionary_lines",
     "fetch_manifest",
