@@ -9,6 +9,7 @@
     python -m ratelens pos_profile       REVIEW_TEXTS POS_DICTIONARY_LINES OUT
     python -m ratelens ingest_compressed FETCH_MANIFEST REMOTE_OBJECTS STORAGE STATUS
     python -m ratelens ingest_archives   FETCH_MANIFEST REMOTE_OBJECTS STORAGE STATUS
+    python -m ratelens ingested_text_profile FETCH_MANIFEST REMOTE_OBJECTS LEXICON_LINES POS_DICTIONARY_LINES STORAGE OUT
 
 Inputs of the report jobs are Parquet tables (``.parquet``) or raw text files or
 folders; word lists can be given as two text files, ``POSITIVE,NEGATIVE``. The
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job in ("ingest_compressed", "ingest_archives"):
         run = ingest.ingest_compressed if args.job == "ingest_compressed" else ingest.ingest_archives
         run(spark.read.parquet(p[0]), spark.read.parquet(p[1]), p[2], status_dir=p[3])
+    elif args.job == "ingested_text_profile":
+        reports.write_ingested_profile(spark, *p)
     else:
         parser.error(f"unknown job {args.job}")
 

@@ -10,6 +10,7 @@ file, and the last complete attempt wins.
 from __future__ import annotations
 
 import bz2
+import functools
 import hashlib
 import io
 import posixpath
@@ -81,6 +82,17 @@ def read_chunks(fs, path: str) -> Iterator[bytes]:
             yield chunk
 
 
+@functools.lru_cache(maxsize=16)
+def _storage_of(folder: str):
+    return filesystem(folder)
+
+
+def locate(path: str):
+    """(filesystem, path in it) of a file given by its full location; clients are kept for later files."""
+    fs, base = _storage_of(posixpath.dirname(path))
+    return fs, posixpath.join(base, posixpath.basename(path))
+
+
 def bytes_chunks(data: bytes) -> Iterator[bytes]:
     for i in range(0, len(data), CHUNK):
         yield data[i : i + CHUNK]

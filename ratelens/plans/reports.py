@@ -143,16 +143,28 @@ def _texts_from(spark: SparkSession, path: str) -> DataFrame:
     return _lines_from(spark, path).withColumnsRenamed({"value": "text"})
 
 
+def _lexicon_from(spark: SparkSession, path: str) -> DataFrame:
+    """Opinion words from a Parquet table or from two text files, ``POSITIVE,NEGATIVE``."""
+    if "," in path:
+        return lexicon_from_texts(spark, dict(zip(("positive", "negative"), path.split(","), strict=True)))
+    return spark.read.parquet(path)
+
+
 def write_sentiment_report(spark: SparkSession, texts_path: str, lexicon_path: str, out: str) -> None:
-    """``lexicon_path`` is a Parquet table or two text files, ``POSITIVE,NEGATIVE``."""
-    if "," in lexicon_path:
-        words = lexicon_from_texts(spark, dict(zip(("positive", "negative"), lexicon_path.split(","), strict=True)))
-    else:
-        words = spark.read.parquet(lexicon_path)
-    report = sentiment_report_lines(_texts_from(spark, texts_path), words)
+    report = sentiment_report_lines(_texts_from(spark, texts_path), _lexicon_from(spark, lexicon_path))
     write_lines(report, out, [F.col("label").desc()])
 
 
 def write_pos_report(spark: SparkSession, texts_path: str, dictionary_path: str, out: str) -> None:
     report = pos_report_lines(_texts_from(spark, texts_path), _lines_from(spark, dictionary_path))
     write_lines(report, out, ["length"])
+
+
+def write_ingested_profile(
+    spark: SparkSession, manifest_path: str, objects_path: str, lexicon_path: str, dictionary_path: str, root: str, out: str
+) -> None:
+    """Ingest all requests under ``root`` and write the word counts of every file as a Parquet table."""
+    from ratelens.plans.ingest import ingested_text_profile
+
+    words = _lexicon_from(spark, lexicon_path), _lines_from(spark, dictionary_path)
+    ingested_text_profile(spark.read.parquet(manifest_path), spark.read.parquet(objects_path), *words, root).write.parquet(out)

@@ -15,16 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators.workspace import scratch_dir
-from ratelens.plans.ingest import (
-    ARCHIVE_STATUS_SCHEMA,
-    FILE_STATUS_SCHEMA,
-    STATUS_COLUMNS,
-    _archive_ingest_batches,
-    _as_status,
-    _file_ingest_batches,
-    _to_workers,
-    fetch,
-)
+from ratelens.plans.ingest import STATUS_COLUMNS, STATUS_SCHEMA, fetched, ingest_requests
 from ratelens.sources.tables import read_table, table_path
 from ratelens.streaming.mergelog import MergeLog
 from ratelens.operators.stored import committed_attempts, version_committed, write_stored
@@ -67,20 +58,15 @@ def run_streaming_ingest(
         earlier = claims.read(upto=batch_id - 1) if batch_id > 0 else None
         admitted, new_claims = _admit_against(earlier, batch)
         admitted = admitted.cache()
-        got = fetch(admitted, objects).select("request_id", "url", "dest", "content", "admit_error", "kind")
-        files = _to_workers(got.where(F.col("kind") == "file").drop("kind"))
-        archives = _to_workers(got.where(F.col("kind") == "archive").drop("kind"))
-        rows = _as_status(files.mapInPandas(_file_ingest_batches(root), FILE_STATUS_SCHEMA)).unionByName(
-            archives.mapInPandas(_archive_ingest_batches(root), ARCHIVE_STATUS_SCHEMA)
-        )
         claims.add(new_claims, batch_id)
-        write_stored(rows.select(*STATUS_COLUMNS), status_dir, version=version)
+        with fetched(admitted, objects) as requests:
+            write_stored(ingest_requests(requests, root), status_dir, version=version)
         admitted.unpersist()
 
     run_to_end(stream_table(spark, manifest_path, max_files=max_files), on_batch, posixpath.join(state_dir, "checkpoint"))
     paths = sorted(committed_attempts(status_dir, "v").values())
     if not paths:
-        return spark.createDataFrame([], ARCHIVE_STATUS_SCHEMA)
+        return spark.createDataFrame([], STATUS_SCHEMA)
     return spark.read.parquet(*paths).select(*STATUS_COLUMNS)
 
 
