@@ -9,10 +9,10 @@ band and linked if at least 80% of the words match.
 
 Every document is first aligned with one other: the first document of most of
 its groups with a common sample. Linked documents count as one class from there
-on. All other candidates of different classes are then compared by lengths and
-word pairs, which bound their edits from below, and those that pass are aligned
-in rounds: a few pairs between any two classes first, and the rest only if these
-have not joined the two. No candidate is left out unless it can't change a class.
+on. Groups that still hold several classes are then compared in one task each, or in
+several if they are large. Lengths and word pairs bound the edits of two texts from below; those
+that pass are aligned, the likeliest first, unless links found before have joined their classes.
+No candidate is left out unless it can't change a class, and only links leave the task, fewer than it has texts.
 """
 
 from __future__ import annotations
@@ -33,10 +33,9 @@ WORDS_PER_RUN = 5
 SAMPLES = 24
 RUNS_PER_SAMPLE = 2
 LEAST_SIMILARITY = 0.8
-# Texts of a group that are compared with each other at once.
+# Texts of a group that are compared with each other at once, and words that they may have together.
 TEXTS_AT_ONCE = 1024
-# Pairs between any two classes that a round aligns at most; the last round aligns all that are left.
-PAIRS_BY_ROUND = (1, 64, None)
+WORDS_AT_ONCE = 1 << 24
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -116,6 +115,7 @@ def ordered_samples(words: np.ndarray) -> list[int]:
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
     """One hash for each two neighbouring words."""
+    words = words.astype(np.uint64)
     return mixed(words[:-1] * BASE + words[1:])
 
 
@@ -198,18 +198,33 @@ def edits_within_bits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     return edits <= limit
 
 
+def between_common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both word sequences without the words that they share at the start and at the end."""
+    for _ in range(2):
+        shorter = min(len(a), len(b))
+        same = a[:shorter] == b[:shorter]
+        start = shorter if same.all() else int(same.argmin())
+        a, b = a[start:][::-1], b[start:][::-1]
+    return a, b
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """True if at most a fifth of the longer word sequence must be edited to reach the other."""
-    longer = max(len(a), len(b))
-    limit = int((1 - LEAST_SIMILARITY) * longer + 1e-9)
+    limit = int((1 - LEAST_SIMILARITY) * max(len(a), len(b)) + 1e-9)
     if abs(len(a) - len(b)) > limit:
         return False
-    within = edits_within_bits if longer <= SHORT_TEXT else edits_within
-    # An edit changes two pairs of neighbouring words at most, so pairs in common bound the edits from below.
-    pairs_a, pairs_b = word_pairs(a), word_pairs(b)
-    pairs, counts = np.unique(np.concatenate([pairs_a, pairs_b]), return_counts=True)
-    own = np.bincount(np.searchsorted(pairs, pairs_a), minlength=len(pairs))
-    return int(np.minimum(own, counts - own).sum()) >= longer - 1 - 2 * limit and within(a, b, limit)
+    a, b = between_common_ends(a, b)
+    longer = max(len(a), len(b))
+    if longer <= limit:
+        return True
+    if longer - 1 > 2 * limit:
+        # An edit changes two pairs of neighbouring words at most, so pairs in common bound the edits from below.
+        pairs_a, pairs_b = word_pairs(a), word_pairs(b)
+        pairs, counts = np.unique(np.concatenate([pairs_a, pairs_b]), return_counts=True)
+        own = np.bincount(np.searchsorted(pairs, pairs_a), minlength=len(pairs))
+        if int(np.minimum(own, counts - own).sum()) < longer - 1 - 2 * limit:
+            return False
+    return (edits_within_bits if longer <= SHORT_TEXT else edits_within)(a, b, limit)
 
 
 def text_key() -> Column:
@@ -236,27 +251,48 @@ def _sampled(documents: DataFrame) -> DataFrame:
     return map_rows(rows, start, columns)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of text keys whose texts are similar."""
+def _word_sequences(texts: DataFrame) -> DataFrame:
+    """``key, words``: the words of each text, told apart by 32 bits."""
 
     def start():
-        last: dict[str, object] = {}
+        def hashed(key: bytes, text: str) -> Iterator[tuple]:
+            yield key, word_hashes(text).astype(np.uint32).tobytes()
+
+        return hashed
+
+    return map_rows(texts.select("key", "text"), start, {"key": "binary", "words": "binary"})
+
+
+def _linked(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of text keys whose texts are similar."""
 
-        def compare(a: bytes, b: bytes, text_a: str, text_b: str) -> Iterator[tuple]:
-            if last.get("key") != b:  # many documents in a row meet the same one
-                last.update(key=b, words=word_hashes(text_b))
-            if similar(word_hashes(text_a), last["words"]):
+    def start():
+        def compare(a: bytes, b: bytes, words_a: bytes, words_b: bytes) -> Iterator[tuple]:
+            if similar(np.frombuffer(words_a, np.uint32), np.frombuffer(words_b, np.uint32)):
                 yield a, b
 
         return compare
 
-    with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-    both = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-    return map_rows(both.select("a", "b", "text_a", "text_b"), start, {"a": "binary", "b": "binary"})
+    with_a = pairs.join(sequences.toDF("a", "words_a"), "a")
+    both = with_a.join(sequences.toDF("b", "words_b"), "b")
+    return map_rows(both.select("a", "b", "words_a", "words_b"), start, {"a": "binary", "b": "binary"})
+
+
+class _Classes:
+    """Classes of the texts of one part, joined by every link."""
+
+    def __init__(self, labels: list[bytes]):
+        first: dict[bytes, int] = {}
+        self.parent = [first.setdefault(bytes(label), i) for i, label in enumerate(labels)]
 
+    def of(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = i = self.parent[self.parent[i]]
+        return i
 
-class _Candidates:
-    """Takes the texts of one part after the other and yields the pairs ``a, b`` that could be similar."""
+
+class _Links:
+    """Takes the texts of one part after the other and yields links ``a, b`` that join their classes."""
 
     def __init__(self):
         self.part: int | None = None
@@ -272,52 +308,57 @@ class _Candidates:
         rows, self.rows = self.rows, []
         if len(rows) < 2:
             return
-        number, sides, keys, labels, n_words, samples, parities = zip(*rows)
-        side, length = np.array(sides), np.array(n_words)
-        label = np.unique(np.array([bytes(x).hex() for x in labels]), return_inverse=True)[1]
-        sample = np.array(samples, np.int64)
-        odd = np.frombuffer(b"".join(parities), np.uint64).reshape(len(rows), -1)
+        number, sides, keys, labels, samples, parities, texts = zip(*rows)
+        words = [np.frombuffer(w, np.uint32) for w in texts]
+        classes = _Classes(labels)
+        for i, j in self.candidates(number[0], np.array(sides), [len(w) for w in words], samples, parities, classes, keys):
+            if classes.of(i) != classes.of(j) and similar(words[i], words[j]):
+                classes.parent[classes.of(i)] = classes.of(j)
+                yield keys[i], keys[j]
+
+    @staticmethod
+    def candidates(number: int, side, n_words, samples, parities, classes: _Classes, keys) -> list[tuple[int, int]]:
+        """The pairs that this part has to compare and whose edits are not out of bounds, those with most in common first."""
+        length, sample = np.array(n_words), np.array(samples, np.int64)
+        odd = np.frombuffer(b"".join(parities), np.uint64).reshape(len(length), -1)
+        turn = np.array([k[0] for k in keys])
+        label = np.array([classes.of(i) for i in range(len(length))])
         second = np.flatnonzero(side == 2)
+        found = []
         for i in np.flatnonzero(side < 2):
-            others = second if side[i] else np.arange(i + 1, len(rows))
+            others = second if side[i] else np.arange(i + 1, len(length))
             others = others[label[others] != label[i]]
             limit = ((1 - LEAST_SIMILARITY) * np.maximum(length[others], length[i]) + 1e-9).astype(np.int64)
             alike = np.abs(length[others] - length[i]) <= limit
             others, limit = others[alike], limit[alike]
-            # A pair counts only in the group of the first sample that it has in common.
-            first = (sample[others] == sample[i]).argmax(axis=1) == number[i]
-            others, limit = others[first], limit[first]
-            near = np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64) <= 4 * limit
-            for j in others[near]:
-                a, b = sorted((bytes(keys[i]), bytes(keys[j])))
-                yield a, b
+            alike = np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64) <= 4 * limit
+            others = others[alike]
+            # A pair counts only in one of its common groups, which differs from pair to pair: the next one from its turn on.
+            common = sample[others] == sample[i]
+            places = np.arange(common.shape[1])
+            wait = np.where(common, (places - (turn[others] + turn[i])[:, None]) % common.shape[1], common.shape[1])
+            here = wait.argmin(axis=1) == number
+            found += zip(-common[here].sum(axis=1), [i] * int(here.sum()), others[here])
+        return [(int(i), int(j)) for _, i, j in sorted(found)]
 
 
-def _class_pairs(placed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of texts of different classes that agree in a sample and could be similar, each once.
+def _further_links(placed: DataFrame, nodes: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Links ``a, b`` between texts of different classes that agree in a sample, enough to join all classes that are linked.
 
     The members of a large group are dealt into blocks, and every two blocks meet in a part of their own.
     """
     group = ["number", "sample"]
-    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed_groups = sizes.where("low <> high").select(*group, F.ceil(F.col("n") / TEXTS_AT_ONCE).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / TEXTS_AT_ONCE, F.sum("n_words") / WORDS_AT_ONCE))
+    sizes = placed.groupBy(*group).agg(blocks.alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed_groups = sizes.where("low <> high").select(*group, "blocks")
     members = placed.join(mixed_groups, group).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     part = F.xxhash64(*group, F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
     rows = met.select(part.alias("part"), "number", side.alias("side"), "key", "label")
-    rows = rows.join(nodes.select("key", "n_words", "samples", "parities"), "key")
-    rows = rows.select("part", "number", "side", "key", "label", "n_words", "samples", "parities")
-    return map_rows(rows.repartition("part").sortWithinPartitions("part"), _Candidates, {"a": "binary", "b": "binary"})
-
-
-def _between_classes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose texts are in different classes, with these as ``low`` and ``high``."""
-    for side in ("a", "b"):
-        names = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-        pairs = pairs.join(names, side, "left").withColumn(f"label_{side}", F.coalesce(f"label_{side}", side))
-    pairs = pairs.where("label_a <> label_b")
-    return pairs.select("a", "b", F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high"))
+    rows = rows.join(nodes.select("key", "samples", "parities"), "key").join(sequences, "key")
+    rows = rows.select("part", "number", "side", "key", "label", "samples", "parities", "words")
+    return map_rows(rows.repartition("part").sortWithinPartitions("part"), _Links, {"a": "binary", "b": "binary"})
 
 
 def copy_classes(documents: DataFrame) -> DataFrame:
@@ -331,38 +372,25 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     rows = _saved(_sampled(documents), "text-samples").distinct()
     texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples", "parities")))
     nodes = _saved(texts_of, "texts")
-    members = nodes.select("key", F.posexplode("samples").alias("number", "sample"))
+    members = nodes.select("key", "n_words", F.posexplode("samples").alias("number", "sample"))
     firsts = members.groupBy("number", "sample").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
     shared = _saved(members.join(firsts.where("n > 1"), ["number", "sample"]).drop("n"), "shared-samples")
 
     wanted = shared.select("key").distinct().join(nodes.select("key", "doc_id"), "key")
     sources = documents.where("text is not null").select("doc_id", text_key().alias("key"), "text")
     same_row = (sources["doc_id"].eqNullSafe(wanted["doc_id"])) & (sources["key"] == wanted["key"])
-    texts = _saved(sources.join(wanted, same_row, "left_semi").select("key", "text"), "candidate-texts")
+    sequences = _saved(_word_sequences(sources.join(wanted, same_row, "left_semi")), "word-sequences")
 
     # Each document first meets the one that leads most of its groups.
     leads = shared.where("key <> first").groupBy("key", "first").agg(F.count(F.lit(1)).alias("n"))
     to_first = leads.groupBy(F.col("key").alias("a")).agg(F.max(F.struct("n", "first")).getField("first").alias("b"))
-    links = _saved(_linked(to_first, texts), "links")
+    links = _saved(_linked(to_first, sequences), "links")
     labels = _saved(connected_components(links, "a", "b"), "classes")
 
     placed = shared.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-    # The first document of a group has the smallest key.
-    tested = to_first.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    left = _saved(_class_pairs(placed, nodes).join(tested, ["a", "b"], "left_anti"), "class-pairs")
-    for at_once in PAIRS_BY_ROUND:
-        left = _saved(_between_classes(left, labels), "untested-pairs")
-        if left.isEmpty():
-            break
-        now = left
-        if at_once:
-            drawn = left.groupBy("low", "high", F.pmod(F.xxhash64("a", "b"), F.lit(at_once)).alias("draw"))
-            now = _saved(drawn.agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"), "drawn-pairs")
-        more = _saved(_linked(now.select("a", "b"), texts), "further-links")
-        left = left.select("a", "b").join(now, ["a", "b"], "left_anti")
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = _saved(connected_components(links, "a", "b"), "classes")
+    more = _saved(_further_links(placed, nodes, sequences), "further-links")
+    if not more.isEmpty():
+        labels = _saved(connected_components(links.union(more), "a", "b"), "classes")
 
     labelled = rows.select("doc_id", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "key"))
