@@ -43,8 +43,8 @@ SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 CELLS_AT_ONCE = 1 << 20
 BLOCK = 32
-# Groups of word pairs whose counts are noted as odd or even.
-PARITIES = 2048
+# Groups of words that are counted up to 255, and groups of word pairs whose counts are noted as odd or even.
+WORD_COUNTS, PARITIES = 1024, 2048
 # Words up to which an alignment is kept in the bits of integers.
 SHORT_TEXT = 4096
 
@@ -119,13 +119,18 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * BASE + words[1:])
 
 
-def pair_parities(words: np.ndarray) -> bytes:
+def word_counts(words: np.ndarray) -> np.ndarray:
+    """How many words a text has of each of ``WORD_COUNTS`` groups. An edited word changes two counts by one at most."""
+    return np.minimum(np.bincount(words % WORD_COUNTS, minlength=WORD_COUNTS), 255).astype(np.int16)
+
+
+def pair_parities(words: np.ndarray) -> np.ndarray:
     """One bit for each of ``PARITIES`` groups of word pairs: whether the text holds an odd number of them.
 
     An edited word changes four bits at most, so a quarter of the differing bits bounds the edits from below.
     """
     odd = np.bincount((word_pairs(words) % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
 def edits_within(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
@@ -242,12 +247,12 @@ def _sampled(documents: DataFrame) -> DataFrame:
     def start():
         def sample(doc_id: int, key: bytes, text: str | None) -> Iterator[tuple]:
             words = word_hashes(text or "")
-            yield doc_id, bytes(key), len(words), ordered_samples(words), pair_parities(words)
+            yield doc_id, bytes(key), len(words), ordered_samples(words)
 
         return sample
 
     rows = documents.select("doc_id", text_key().alias("key"), "text")
-    columns = {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>", "parities": "binary"}
+    columns = {"doc_id": "long", "key": "binary", "n_words": "long", "samples": "array<long>"}
     return map_rows(rows, start, columns)
 
 
@@ -308,21 +313,24 @@ class _Links:
         rows, self.rows = self.rows, []
         if len(rows) < 2:
             return
-        number, sides, keys, labels, samples, parities, texts = zip(*rows)
+        number, sides, keys, labels, samples, texts = zip(*rows)
         words = [np.frombuffer(w, np.uint32) for w in texts]
         classes = _Classes(labels)
-        for i, j in self.candidates(number[0], np.array(sides), [len(w) for w in words], samples, parities, classes, keys):
+        for i, j in self.candidates(number[0], np.array(sides), keys, samples, words, classes):
             if classes.of(i) != classes.of(j) and similar(words[i], words[j]):
                 classes.parent[classes.of(i)] = classes.of(j)
                 yield keys[i], keys[j]
 
     @staticmethod
-    def candidates(number: int, side, n_words, samples, parities, classes: _Classes, keys) -> list[tuple[int, int]]:
+    def candidates(
+        number: int, side: np.ndarray, keys: tuple, samples: tuple, words: list[np.ndarray], classes: _Classes
+    ) -> list[tuple[int, int]]:
         """The pairs that this part has to compare and whose edits are not out of bounds, those with most in common first."""
-        length, sample = np.array(n_words), np.array(samples, np.int64)
-        odd = np.frombuffer(b"".join(parities), np.uint64).reshape(len(length), -1)
+        length, sample = np.array([len(w) for w in words]), np.array(samples, np.int64)
+        counts, odd = np.stack([word_counts(w) for w in words]), np.stack([pair_parities(w) for w in words])
         turn = np.array([k[0] for k in keys])
         label = np.array([classes.of(i) for i in range(len(length))])
+        places = np.arange(sample.shape[1])
         second = np.flatnonzero(side == 2)
         found = []
         for i in np.flatnonzero(side < 2):
@@ -331,14 +339,15 @@ class _Links:
             limit = ((1 - LEAST_SIMILARITY) * np.maximum(length[others], length[i]) + 1e-9).astype(np.int64)
             alike = np.abs(length[others] - length[i]) <= limit
             others, limit = others[alike], limit[alike]
-            alike = np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64) <= 4 * limit
-            others = others[alike]
             # A pair counts only in one of its common groups, which differs from pair to pair: the next one from its turn on.
             common = sample[others] == sample[i]
-            places = np.arange(common.shape[1])
-            wait = np.where(common, (places - (turn[others] + turn[i])[:, None]) % common.shape[1], common.shape[1])
+            wait = np.where(common, (places - (turn[others] + turn[i])[:, None]) % len(places), len(places))
             here = wait.argmin(axis=1) == number
-            found += zip(-common[here].sum(axis=1), [i] * int(here.sum()), others[here])
+            others, limit, shared = others[here], limit[here], common[here].sum(axis=1)
+            near = np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64) <= 4 * limit
+            others, limit, shared = others[near], limit[near], shared[near]
+            near = np.abs(counts[others] - counts[i]).sum(axis=1, dtype=np.int64) <= 2 * limit
+            found += zip(-shared[near], [i] * int(near.sum()), others[near])
         return [(int(i), int(j)) for _, i, j in sorted(found)]
 
 
@@ -356,8 +365,8 @@ def _further_links(placed: DataFrame, nodes: DataFrame, sequences: DataFrame) ->
     part = F.xxhash64(*group, F.least("block", "other"), F.greatest("block", "other"))
     side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
     rows = met.select(part.alias("part"), "number", side.alias("side"), "key", "label")
-    rows = rows.join(nodes.select("key", "samples", "parities"), "key").join(sequences, "key")
-    rows = rows.select("part", "number", "side", "key", "label", "samples", "parities", "words")
+    rows = rows.join(nodes.select("key", "samples"), "key").join(sequences, "key")
+    rows = rows.select("part", "number", "side", "key", "label", "samples", "words")
     return map_rows(rows.repartition("part").sortWithinPartitions("part"), _Links, {"a": "binary", "b": "binary"})
 
 
@@ -370,7 +379,7 @@ def copy_classes(documents: DataFrame) -> DataFrame:
     is a copy of nothing. Rows without an id take part with a null id.
     """
     rows = _saved(_sampled(documents), "text-samples").distinct()
-    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples", "parities")))
+    texts_of = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("n_words", "samples")))
     nodes = _saved(texts_of, "texts")
     members = nodes.select("key", "n_words", F.posexplode("samples").alias("number", "sample"))
     firsts = members.groupBy("number", "sample").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
