@@ -417,13 +417,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, less all but one of each class of copies."""
-    kept = copy_classes(documents).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("key").alias("_kept_key"))
-    marked = documents.withColumn("_text_key", text_key())
-    same = marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (marked["_text_key"] == kept["_kept_key"])
+    kept = copy_classes(documents).where("kept").select("doc_id", "key")
+    # The caller's columns stay together in one, so no name of theirs can clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    marked = documents.select(F.col("doc_id").alias("id"), text_key().alias("text_key"), row)
+    same = marked["id"].eqNullSafe(kept["doc_id"]) & (marked["text_key"] == kept["key"])
     # A row that the table holds twice is a copy of itself.
-    repeats = Window.partitionBy("doc_id", "_text_key").orderBy(F.lit(1))
-    rows = marked.join(kept, same, "left_semi").withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
-    return rows.select(*documents.columns)
+    repeats = Window.partitionBy("id", "text_key").orderBy(F.lit(1))
+    rows = marked.join(kept, same, "left_semi").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return rows.select("row.*")
 
 
 def near_copies_in(spark: SparkSession, tables_dir: str) -> DataFrame:
