@@ -186,11 +186,14 @@ class _Lines(HTMLParser):
             self._leave()
 
 
-def stretches(weights: list[int], window: int = WINDOW) -> list[tuple[int, int, int]]:
-    """Start, end and weight of every stretch between a surge of the window's sum and the next dive to nothing."""
+def stretches(weights: list[int], places: list[int], window: int = WINDOW) -> list[tuple[int, int, int]]:
+    """Start, end and weight of every stretch between a surge of the window's sum and the next dive to nothing.
+
+    Places number the lines; where a number is missing, furniture parts the text before it from the text after it.
+    """
     found: list[tuple[int, int, int]] = []
     for i, weight in enumerate(weights):
-        if weight and found and i - found[-1][1] < window:
+        if weight and found and i - found[-1][1] < window and places[i] - places[found[-1][1] - 1] == i - found[-1][1] + 1:
             found[-1] = (found[-1][0], i + 1, found[-1][2] + weight)
         elif weight:
             found.append((i, i + 1, weight))
@@ -235,7 +238,7 @@ def main_text(html: str | None) -> str:
     for line in lines:
         free = len(line.text) - line.linked
         weights.append(ARTICLE_WEIGHT * len(line.text) if line.article or line.main else free if free >= line.linked else 0)
-    found = stretches(weights)
+    found = stretches(weights, kept)
     if not found:
         return ""
     start, end, _ = max(found, key=lambda f: f[2])
