@@ -1,6 +1,7 @@
 """Vector links and exact product search against brute force on made-up vectors."""
 
 import numpy as np
+import pytest
 
 from ratelens.llm import top_products, vector_links
 
@@ -32,6 +33,23 @@ def test_links_equal_brute_force(spark):
     assert vector_links.link_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [3, 8, 64])
+def test_no_link_is_lost_between_lists(spark, size):
+    rng = np.random.default_rng(size)
+    vectors = rng.normal(size=(4000, size))
+    vectors[2000:] = vectors[:2000] + rng.normal(scale=0.3, size=(2000, size))
+    df = spark.createDataFrame([(i - 100, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    label = np.arange(len(unit))
+    while (smaller := np.where(near, label[None], len(unit)).min(axis=1)).tolist() != label.tolist():
+        label = smaller
+    got = sorted(vector_links.link_vectors(df).collect())
+    assert [(r.vec_id, r.n_links, r.component_id) for r in got] == [
+        (i - 100, n - 1, c - 100) for i, (n, c) in enumerate(zip(near.sum(1).tolist(), label.tolist()))
+    ]
+
+
 def test_products_equal_brute_force(spark):
     rows, df = _rows(spark)
     got = {}
