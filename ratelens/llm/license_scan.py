@@ -1,10 +1,11 @@
 """Licence phrases in whole texts, found through a positional index of rare words.
 
 The words of every licence notice are weighed by how rare they are over all
-documents. Only the rarest words of each notice are indexed, with their places
-in it. A document's words are looked up in that index; where the rare words of
-a notice stand at the right distance, the notice is compared in full and its
-mandatory key phrase must be there word for word.
+documents. Each notice is indexed by so many of its rarest words, with their
+places, that no sufficient match can lack them all. A document's licence words
+are looked up in that index, its rarest ones first. Each says where in the text
+a notice would start; there the other words of the notice must stand at the
+same relative places, and its mandatory key phrases word for word.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from ratelens.sources.tables import read_table
 
 # Runs of digits, lower-case Latin letters and all characters beyond ASCII, in UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Rare words by which a notice is looked up, and the weighted share of its words that must match.
-RARE_WORDS = 2
+# The weighted share of a notice's words that must match.
 LEAST_COVERAGE = 0.75
 
 # label: phrases whose every occurrence is counted.
@@ -34,36 +34,66 @@ BASE_PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-# label, opening words of a notice, key phrase that must occur in it.
+# label, words of a notice, key phrases that must occur in it.
 NOTICES = [
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    ("agpl-3", "licensed under the gnu affero general public license", "gnu affero general public license"),
-    ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose", "permission to use copy modify"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "released into the public domain"),
+    ("mit", "released under the mit license", ["mit license"]),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ["hereby granted free of charge"]),
+    ("apache-2", "licensed under the apache license version 2 0", ["apache license version 2"]),
+    ("apache-2", "apache license version 2 0 january 2004", ["apache license version 2"]),
+    ("mpl-2", "subject to the terms of the mozilla public license version 2 0", ["mozilla public license"]),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ["source and binary forms"]),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", ["permission to use copy modify"]),
+    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
+    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
+    ("cc-by", "licensed under cc by 4 0", ["cc by 4 0"]),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ["released into the public domain"]),
+]
+# label: name of the licence, version, date in the title of its text.
+GNU_LICENSES = [
+    ("gpl-2", "gnu general public license", "2", "june 1991"),
+    ("gpl-3", "gnu general public license", "3", "29 june 2007"),
+    ("lgpl", "gnu lesser general public license", "2 1", "february 1999"),
+    ("lgpl", "gnu lesser general public license", "3", "29 june 2007"),
+    ("agpl-3", "gnu affero general public license", "3", "19 november 2007"),
+]
+# label: what follows "a Creative Commons" in the usual sentence.
+CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution sharealike",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+# label: words of the licence's SPDX identifiers, up to the version that tells it from others.
+SPDX_NAMES = [
+    ("mit", "mit"), ("apache-2", "apache 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("lgpl", "lgpl 2 1"),
+    ("lgpl", "lgpl 3 0"), ("agpl-3", "agpl 3 0"), ("mpl-2", "mpl 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"),
+    ("isc", "isc"), ("unlicense", "unlicense"), ("cc-by", "cc by 4 0"), ("cc-by-sa", "cc by sa 4 0"),
+    ("cc-by-nc", "cc by nc 4 0"),
 ]
 
 
 class Notice(NamedTuple):
     label: str
     words: list[bytes]
-    key: list[bytes]
+    keys: list[list[bytes]]
     base: bool
 
 
 def notices() -> list[Notice]:
-    rows = [(label, phrase, phrase, True) for label, phrase in BASE_PHRASES.items()]
-    rows += [(*notice, False) for notice in NOTICES]
-    return [Notice(label, text.encode().split(), key.encode().split(), base) for label, text, key, base in rows]
+    rows = list(NOTICES)
+    for label, name, version, date in GNU_LICENSES:
+        rows.append((label, f"licensed under the {name} version {version}", [f"{name} version {version}"]))
+        rows.append((label, f"{name} version {version} {date}", [f"{name} version {version}"]))
+        header = f"modify it under the terms of the {name} as published by the free software foundation either version {version} of the license"
+        rows.append((label, header, [name, f"either version {version} of the license"]))
+    for label, terms in CREATIVE_COMMONS.items():
+        rows.append((label, f"licensed under a creative commons {terms} 4 0 international license", [f"creative commons {terms} 4 0"]))
+    for label, name in SPDX_NAMES:
+        rows.append((label, f"spdx license identifier {name}", [f"spdx license identifier {name}"]))
+    base = [Notice(label, phrase.encode().split(), [], True) for label, phrase in BASE_PHRASES.items()]
+    return base + [Notice(label, text.encode().split(), [k.encode().split() for k in keys], False) for label, text, keys in rows]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -101,35 +131,45 @@ class RareWordIndex:
     def __init__(self, weights: dict[bytes, float]):
         self.notices = notices()
         self.weights = weights
+        self.totals = [sum(weights[w] for w in notice.words) for notice in self.notices]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        self.needed: list[int] = []
         for n, notice in enumerate(self.notices):
-            places = sorted(range(len(notice.words)), key=lambda i: (-weights[notice.words[i]], i))[:RARE_WORDS]
-            self.needed.append(len(places))
-            for place in places:
+            # Words that weigh more than may be missing can't all be missing.
+            spare = 0.0 if notice.base else (1 - LEAST_COVERAGE) * self.totals[n] + 1e-9
+            for place in sorted(range(len(notice.words)), key=lambda i: (-weights[notice.words[i]], i)):
                 self.postings.setdefault(notice.words[place], []).append((n, place))
+                spare -= weights[notice.words[place]]
+                if spare < 0:
+                    break
+
+    def coverage(self, n: int, there: list[bytes]) -> float:
+        """Weighted share of a notice's words that stand in their places; 0 if it is too small or a key phrase lacks."""
+        notice = self.notices[n]
+        if there == notice.words:
+            return 1.0
+        if notice.base or len(there) < len(notice.words):
+            return 0.0
+        share = sum(self.weights[w] for w, found in zip(notice.words, there) if w == found) / self.totals[n]
+        whole = all(any(there[i : i + len(key)] == key for i in range(len(there))) for key in notice.keys)
+        return share if whole and share >= LEAST_COVERAGE else 0.0
 
     def search(self, words: list[bytes]) -> Iterator[tuple[Notice, int, float]]:
         """Every place where a notice stands: the notice, its first word and its weighted coverage."""
-        agreeing: Counter = Counter()
-        postings = self.postings
+        places: dict[bytes, list[int]] = {}
         for at, word in enumerate(words):
-            if word in postings:
-                agreeing.update((n, at - place) for n, place in postings[word])
-        for (n, start), count in agreeing.items():
-            notice = self.notices[n]
-            if count < self.needed[n] or start + len(notice.words) > len(words) or start < 0:
-                continue
-            there = words[start : start + len(notice.words)]
-            if notice.base:
-                if there == notice.words:
-                    yield notice, start, 1.0
-                continue
-            total = sum(self.weights[w] for w in notice.words)
-            coverage = sum(self.weights[w] for w, found in zip(notice.words, there) if w == found) / total
-            k = len(notice.key)
-            if coverage >= LEAST_COVERAGE and any(there[i : i + k] == notice.key for i in range(len(there) - k + 1)):
-                yield notice, start, coverage
+            if word in self.postings:
+                places.setdefault(word, []).append(at)
+        tested: set[tuple[int, int]] = set()
+        for word in sorted(places, key=lambda w: (-self.weights[w], w)):
+            for n, place in self.postings[word]:
+                notice = self.notices[n]
+                for start in (at - place for at in places[word]):
+                    if start < 0 or (n, start) in tested:
+                        continue
+                    tested.add((n, start))
+                    share = self.coverage(n, words[start : start + len(notice.words)])
+                    if share:
+                        yield notice, start, share
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
