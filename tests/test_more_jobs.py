@@ -129,6 +129,17 @@ def test_lexicon_expansion_finds_planted_words(spark):
     assert "place" not in got and "the" not in got
 
 
+def test_priors_come_from_training_examples_only(spark):
+    current = spark.createDataFrame(
+        [("a", "b1", "u1", 5.0), ("b", "b1", "u2", 3.0), ("c", "b1", "u3", 1.0), ("d", "b1", "u4", 4.0)],
+        "review_id string, business_id string, user_id string, rating double",
+    )
+    examples = spark.createDataFrame([("a", False), ("c", True), ("d", False)], "review_id string, held_out boolean")
+    got = {r.review_id: r.business_prior for r in learning.rating_priors(current, examples, strength=1.0).collect()}
+    # The mean of the two training examples is 4.5; the review b is no example and c is held out.
+    assert got == {"a": (4.0 + 4.5) / 2, "c": (9.0 + 4.5) / 3, "d": (5.0 + 4.5) / 2}
+
+
 def test_pos_guesser_learns_suffixes(spark):
     rows = []
     for i in range(300):
