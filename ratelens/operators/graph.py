@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.operators.workspace import ensure_checkpoint_dir
+from ratelens.operators.workspace import ensure_checkpoint_dir, scratch_dir
 
 
-EDGES_PER_PARTITION = 2_000_000
 LINKS_PER_TASK = 200_000
-# Largest side of the walk (node ids with one number each) that is sent whole to every task.
-BROADCAST_NODES = 2_000_000
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -75,94 +72,67 @@ def bipartite_components(links: DataFrame, node: str = "node", group: str = "gro
     return connected_components(rows.join(first, "g").select("left", "right")).withColumnRenamed("node", node)
 
 
-def random_walk_scores(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-12,
-    max_rounds: int = 400,
-    check_every: int = 8,
-    broadcast_rows: int = BROADCAST_NODES,
-) -> DataFrame:
+def random_walk_scores(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 400) -> DataFrame:
     """Stationary random-walk scores of an undirected bipartite graph with restarts.
 
     ``edges`` has ``left, right`` pairs (node ids on the two sides are kept
     apart; repeated pairs count once). The score solves ``s(x) = (1 -
     damping)/N + damping * sum of s(y)/deg(y)`` over neighbours ``y``; scores
-    sum to 1. Each round updates the right side from the left and then the
-    left side from the new right side, and the rounds stop when the total
-    absolute change of one round falls below ``tol`` (checked every
-    ``check_every`` rounds; every round is saved).
-
-    The edge list is hash-partitioned by its left end and saved. Left-to-right messages are summed inside each task
-    before the shuffle, so a right node with a huge degree costs one row per
-    task; right-to-left shares are broadcast when the right side has at most
-    ``broadcast_rows`` nodes (checked once), otherwise joined by a shuffle
-    join whose skewed partitions adaptive execution splits.
+    sum to 1. Each round walks from the right side to the left side and back,
+    and the rounds stop when a walk changes the right side by less than
+    ``tol`` in total. Between rounds the right side is moved by Chebyshev's
+    rule instead of to where the walk ended: a walk shrinks an error by a factor
+    between 0 and ``damping ** 2``, and knowing these bounds saves two thirds of the rounds.
+
+    Edges are saved once, as pairs of node numbers. Scores reach them by
+    shuffle joins, so no side of the graph is ever gathered in one process.
     Returns ``side`` ('left' or 'right'), ``node``, ``degree``, ``score``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    distinct_edges = _saved(edges.select("left", "right").distinct())
-    # About two million edges per partition, and at least one partition per core.
-    parts = max(spark.sparkContext.defaultParallelism, -(-distinct_edges.count() // EDGES_PER_PARTITION))
-    by_left = _saved(distinct_edges.repartition(parts, "left"))
-    left_deg = _saved(by_left.groupBy("left").agg(F.count(F.lit(1)).alias("degree")))
-    right_deg = _saved(by_left.groupBy("right").agg(F.count(F.lit(1)).alias("degree")))
-    n_left, n_right = left_deg.count(), right_deg.count()
-    n = n_left + n_right
-    base = F.lit((1.0 - damping) / n)
-    small_right = n_right <= broadcast_rows
-
-    n_edges = left_deg.agg(F.sum("degree")).first()[0]
-
-    def scored(deg: DataFrame, key: str, incoming: DataFrame | None) -> DataFrame:
-        if incoming is None:
-            # Start from the walk without restarts (score proportional to degree), which
-            # sums to 1 and is closer to the answer than a uniform start.
-            return deg.select(F.col(key).alias("node"), "degree", (F.col("degree") / F.lit(2.0 * n_edges)).alias("score"))
-        joined = deg.join(incoming, key, "left")
-        return joined.select(
-            F.col(key).alias("node"), "degree", (base + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score")
-        )
-
-    def shares(scores: DataFrame, key: str) -> DataFrame:
-        return scores.select(F.col("node").alias(key), (F.col("score") / F.col("degree")).alias("share"))
-
-    sl = scored(left_deg, "left", None)
-    sr = scored(right_deg, "right", None)
+    named = _saved(edges.select("left", "right").distinct())
+    left, right = (
+        _saved(named.groupBy(F.col(side).alias("node")).agg(F.count(F.lit(1)).alias("degree")).withColumn("id", F.monotonically_increasing_id()))
+        for side in ("left", "right")
+    )
+    path = scratch_dir(spark, "walk-edges")
+    numbers = [nodes.select(F.col("node").alias(side), F.col("id").alias(f"{side}_id")) for side, nodes in (("left", left), ("right", right))]
+    named.join(numbers[0].hint("merge"), "left").join(numbers[1].hint("merge"), "right").select("left_id", "right_id").write.parquet(path)
+    numbered = spark.read.parquet(path)
+    n, n_edges = left.count() + right.count(), numbered.count()
+
+    def walked(scores: DataFrame, start: str, end: str, nodes: DataFrame) -> DataFrame:
+        """``nodes`` with the score that the neighbours' ``scores`` give them."""
+        shares = scores.select(F.col("id").alias(start), (F.col("score") / F.col("degree")).alias("share"))
+        incoming = numbered.join(shares.hint("shuffle_hash"), start).groupBy(F.col(end).alias("id")).agg(F.sum("share").alias("incoming"))
+        score = F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
+        return nodes.join(incoming.hint("shuffle_hash"), "id", "left").withColumn("score", score).drop("incoming")
+
+    # The walk without restarts has scores in proportion to degrees: close to the answer, and they sum to 1.
+    first = F.col("degree") / F.lit(2.0 * n_edges)
+    now = right.select("id", "node", "degree", first.alias("score"), first.alias("before"))
+    largest = damping**2
+    stretch, spread, weight = 2 / (2 - largest), largest / (2 - largest), 1.0
     for done in range(1, max_rounds + 1):
-        to_right = by_left.join(shares(sl, "left"), "left").groupBy("right").agg(F.sum("share").alias("incoming"))
-        half = scored(right_deg, "right", to_right)
-        right_shares = shares(half, "right")
-        if small_right:
-            right_shares = F.broadcast(right_shares)
-        to_left = by_left.join(right_shares, "right").groupBy("left").agg(F.sum("share").alias("incoming"))
-        both = _saved(
-            half.withColumn("side", F.lit("right")).unionByName(
-                scored(left_deg, "left", to_left).withColumn("side", F.lit("left"))
+        there = walked(now, "right_id", "left_id", left)
+        back = walked(there, "left_id", "right_id", now.withColumnRenamed("score", "last"))
+        step = F.lit(stretch) * (F.col("score") - F.col("last")) + F.col("last") - F.col("before")
+        moved = _saved(
+            back.select(
+                "id",
+                "node",
+                "degree",
+                (F.col("before") + F.lit(weight) * step).alias("score"),
+                F.col("last").alias("before"),
+                F.abs(F.col("score") - F.col("last")).alias("change"),
             )
         )
-        new_r = both.where(F.col("side") == "right").drop("side")
-        new_l = both.where(F.col("side") == "left").drop("side")
-        if done % check_every and done != max_rounds:
-            sl, sr = new_l, new_r
-            continue
-        change = (
-            new_l.join(sl.select("node", F.col("score").alias("old")), "node")
-            .select(F.abs(F.col("score") - F.col("old")).alias("d"))
-            .unionByName(
-                new_r.join(sr.select("node", F.col("score").alias("old")), "node").select(
-                    F.abs(F.col("score") - F.col("old")).alias("d")
-                )
-            )
-            .agg(F.sum("d").alias("d"))
-            .first()["d"]
-        )
-        sl, sr = new_l, new_r
-        if change < tol:
+        change = moved.agg(F.sum("change")).first()[0]
+        now = moved.drop("change")
+        if change is None or change < tol:
             break
+        weight = 1 / (1 - spread**2 * weight / (2 if done == 1 else 4))
     else:
         raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")
-    return sl.withColumn("side", F.lit("left")).unionByName(sr.withColumn("side", F.lit("right"))).select(
-        "side", "node", "degree", "score"
-    )
+    sides = walked(now, "right_id", "left_id", left).withColumn("side", F.lit("left")), now.withColumn("side", F.lit("right"))
+    return sides[0].select("side", "node", "degree", "score").unionByName(sides[1].select("side", "node", "degree", "score"))

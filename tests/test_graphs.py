@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from ratelens.functions.address import normalize_address
-from ratelens.operators.graph import connected_components
+from ratelens.operators.graph import connected_components, random_walk_scores
 from ratelens.plans import graphs, reviews
 from ratelens.sources.listings import used_listing_rows
 
@@ -66,3 +66,14 @@ def test_review_graph_rank_solves_the_equation(spark, sf0001):
         d, score = got[b]
         assert d == deg[index[("b", b)]]
         assert abs(score - s[index[("b", b)]]) < 1e-10
+
+
+def test_random_walk_sends_no_side_to_every_task(spark, capsys):
+    """Neither side is broadcast, since that would gather all its scores in Spark's driver in every round."""
+    edges = spark.createDataFrame([(f"u{i}", f"b{i * j % 7}") for i in range(40) for j in (1, 2, 3)], "left string, right string")
+    scores = random_walk_scores(edges)
+    assert abs(sum(r["score"] for r in scores.collect()) - 1) < 1e-10
+    capsys.readouterr()
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
