@@ -79,13 +79,17 @@ def run_negative_reviews(
     """Run (or resume) the stream over what has arrived, and return all flags so far.
 
     Lines that can still get text wait for the next run. With ``ended``, nothing more will arrive: a last
-    row in both feeds moves their time on, so every line is judged.
+    row in both feeds moves their time on, so every line is judged. Without ``max_files`` it comes in one
+    batch with the files that are left, so that the stored rows are gone through once less.
     """
     marks = posixpath.join(state_dir, "ends")
-    lines, texts = stream_table(spark, feed_path, max_files=max_files), stream_table(spark, text_feed_path, max_files=max_files)
     # The id keeps Spark from dropping the row as one without partner before it sees the time.
     mark = "landed_at timestamp, review_id string"
     spark.createDataFrame([], mark).write.mode("ignore").parquet(marks)
+    if max_files and not spark.read.schema(mark).parquet(marks).isEmpty():
+        # An earlier run stopped after it had written the last row: files in later batches would be too late.
+        max_files = None
+    lines, texts = stream_table(spark, feed_path, max_files=max_files), stream_table(spark, text_feed_path, max_files=max_files)
 
     def with_end(feed: DataFrame) -> DataFrame:
         end = spark.readStream.schema(mark).parquet(marks)
@@ -101,7 +105,8 @@ def run_negative_reviews(
         writer = found.writeStream.format("parquet").option("path", flags).option("checkpointLocation", posixpath.join(state_dir, "checkpoint"))
         writer.outputMode("append").trigger(availableNow=True).start().awaitTermination()
 
-    run()
+    if max_files or not ended:
+        run()
     if ended:
         spark.createDataFrame([(END_OF_FEED, "")], mark).write.mode("append").parquet(marks)
         run()
