Business keywords: match whole texts to reviews before splitting them into words

Symptom: business_keywords moved several times the size of its input through shuffles.
Fix: Texts are joined to the current reviews as they are and split afterwards, so words are only counted once, per business.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 721 s, shuffle 6.87 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.80 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 4745 -> 3144 s, shuffle 42.65 -> 24.09 GB, spill 5.28 -> 0.00 GB, read 13.13 -> 17.28 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 885 -> 528 MB; with hot keys, at 1 GB of input CPU 865 -> 770 s, shuffle 6.87 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.80 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -372,6 +372,16 @@ SELECT *, lag(avg_rating) OVER (PARTITION BY business_id ORDER BY valid_from) AS
 )
 
 
+def business_words(texts: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """How often each word occurs in a business's review texts: ``business_id, word, n``.
+
+    Whole texts are matched to their reviews and only then split, since a text takes less room
+    in a shuffle than its words with a review id each.
+    """
+    matched = texts.select("review_id", "text").join(reviewed, "review_id")
+    return tokens(matched, ("business_id",)).groupBy("business_id", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def business_keywords(texts: DataFrame, review_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each business's review texts apart from all review texts.
 
@@ -381,9 +391,8 @@ def business_keywords(texts: DataFrame, review_lines: DataFrame, k: int = 10) ->
     """
     spark = texts.sparkSession
     reviewed = reduce_reviews(review_versions(review_lines), ("business_id",)).select("review_id", "business_id")
-    words = tokens(texts, ("review_id",)).groupBy("review_id", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
     path = scratch_dir(spark, "business-words")
-    words.join(reviewed, "review_id").groupBy("business_id", "word").agg(F.sum("n").alias("n")).write.parquet(path)
+    business_words(texts, reviewed).write.parquet(path)
     counts = spark.read.parquet(path)
     of_business = counts.groupBy("business_id").agg(F.sum("n").alias("t"))
     of_word = counts.groupBy("word").agg(F.sum("n").alias("c"))

@@ -1,6 +1,6 @@
 """Plan shapes: no Python in the line and text jobs, broadcast lookups, bounded top-k."""
 
-from ratelens.plans import listings, reviews, text
+from ratelens.plans import joined, listings, reviews, text
 
 
 def _plan(df):
@@ -27,3 +27,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     df = listings.count_by_address_in(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_texts_are_matched_to_reviews_before_they_are_split(spark):
+    texts = spark.createDataFrame(
+        [("a", 1, "good food good"), ("a", 2, " good\t"), ("a", 2, " good\t"), ("b", 1, "food"),
+         ("b", 2, None), ("b", 3, ""), ("c", 1, "other"), ("unknown", 1, "good"), (None, 1, "good")],
+        "review_id string, line_no int, text string",
+    )
+    reviewed = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None), ("silent", "y")], "review_id string, business_id string")
+    words = joined.business_words(texts, reviewed)
+    assert {tuple(r) for r in words.collect()} == {("x", "good", 4), ("x", "food", 2), (None, "other", 1)}
+    plan = _plan(words)
+    assert plan.index("Generate explode") < plan.index("Join")
