@@ -18,6 +18,8 @@ import numpy as np
 
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 LONGEST_REMEMBERED = 64
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,11 +36,18 @@ def read_file(path: str) -> bytes:
 class RememberedIds:
     """Encodes texts through ``encode_new``, which turns a list of strings into a list of id bytes.
 
-    At most ``room`` words are remembered; then the memory starts anew.
+    ``encode_words`` does so for words without spaces that each follow a space, where that can be
+    done faster for many at once. At most ``room`` words are remembered; then the memory starts anew.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], room: int = 500_000):
+    def __init__(
+        self,
+        encode_new: Callable[[list[str]], list[bytes]],
+        room: int = 500_000,
+        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+    ):
         self.encode_new = encode_new
+        self.encode_words = encode_words or (lambda words: encode_new([" " + w for w in words]))
         self.room = room
         self.after_space: dict[str, bytes] = {}
 
@@ -57,7 +66,7 @@ class RememberedIds:
             # A space beside other white space belongs to a longer run.
             if any(not w or w[0].isspace() or w[-1].isspace() for w in missing):
                 return self._encode_spaced(text)
-            new = dict(zip(missing, self.encode_new([" " + w for w in missing])))
+            new = dict(zip(missing, self.encode_words(missing)))
             ids = [new[w] if found is None else found for w, found in zip(words, ids)]
             self._remember(new)
         return b"".join(ids)
@@ -92,4 +101,18 @@ def shared_tokenizer(definition: bytes) -> RememberedIds:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    return RememberedIds(encode_new)
+    vocabulary = tokenizer.get_vocab()
+    opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+    opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Encode the words as one text, which is cut again where a token begins with a space."""
+        [found] = tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = np.flatnonzero(opens_word[ids])
+        if len(starts) != len(words):  # a vocabulary that writes spaces in another way
+            return encode_new([" " + w for w in words])
+        joined, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    return RememberedIds(encode_new, encode_words=encode_words)
