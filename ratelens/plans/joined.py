Business keywords: shuffle only rarer words to find their totals

Symptom: After its words were counted, business_keywords still shuffled all counts by word and again by business.
Evidence: The shuffle by word moved 100 of 372 MB in the event log, mostly rows of common words; all rows of such a word also met in one task.
Fix: Totals of words that are more than one in 10,000 are broadcast; there are always fewer than 10,000 of them, at any data size. Only counts of rarer words are shuffled by word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 721 s, shuffle 6.87 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.80 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 4745 -> 3144 s, shuffle 42.65 -> 24.09 GB, spill 5.28 -> 0.00 GB, read 13.13 -> 17.28 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 885 -> 528 MB; with hot keys, at 1 GB of input CPU 865 -> 770 s, shuffle 6.87 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.80 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -382,6 +382,22 @@ def business_words(texts: DataFrame, reviewed: DataFrame) -> DataFrame:
     return tokens(matched, ("business_id",)).groupBy("business_id", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
+# A word is usual if it is more than one in so many words. There are always fewer usual words than this.
+USUAL_WORDS = 10_000
+
+
+def with_word_totals(counts: DataFrame, all_words: int) -> DataFrame:
+    """``counts`` (with ``word, n``) and ``c``, the sum of ``n`` over all rows of the word.
+
+    Usual words make up most rows, and one such word can stand in a row of every business. Their
+    totals are sent to the tasks instead, so only rows of rarer words are shuffled by word.
+    """
+    of_word = counts.groupBy("word").agg(F.sum("n").alias("c"))
+    usual = F.broadcast(of_word.where(F.col("c") > all_words / USUAL_WORDS))
+    rarer = counts.join(usual, "word", "left_anti").join(of_word, "word")
+    return counts.join(usual, "word").unionByName(rarer)
+
+
 def business_keywords(texts: DataFrame, review_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that set each business's review texts apart from all review texts.
 
@@ -395,10 +411,9 @@ def business_keywords(texts: DataFrame, review_lines: DataFrame, k: int = 10) ->
     business_words(texts, reviewed).write.parquet(path)
     counts = spark.read.parquet(path)
     of_business = counts.groupBy("business_id").agg(F.sum("n").alias("t"))
-    of_word = counts.groupBy("word").agg(F.sum("n").alias("c"))
     all_words = counts.agg(F.sum("n")).first()[0] or 1
     ratio = (F.col("n") / F.col("t")) / (F.col("c") / F.lit(all_words))
-    scored = counts.join(of_word, "word").join(of_business, "business_id").select(
+    scored = with_word_totals(counts, all_words).join(of_business, "business_id").select(
         "business_id", "word", "n", F.round(F.col("n") * F.log(ratio), 6).alias("score")
     )
     best = top_k_per_group(scored.where(F.col("score") > 0), ["business_id"], [F.desc("score"), F.col("word")], k)

@@ -40,3 +40,16 @@ def test_texts_are_matched_to_reviews_before_they_are_split(spark):
     assert {tuple(r) for r in words.collect()} == {("x", "good", 4), ("x", "food", 2), (None, "other", 1)}
     plan = _plan(words)
     assert plan.index("Generate explode") < plan.index("Join")
+
+
+def test_only_rarer_words_are_shuffled_for_their_totals(spark):
+    counts = spark.createDataFrame(
+        [("x", "the", 6), ("y", "the", 5), ("x", "odd", 1), ("y", "odd", 2), ("y", None, 1), (None, "the", 1)],
+        "business_id string, word string, n long",
+    )
+    totals = joined.with_word_totals(counts, 10 * joined.USUAL_WORDS)
+    expected = {("x", "the", 6, 12), ("y", "the", 5, 12), (None, "the", 1, 12), ("x", "odd", 1, 3), ("y", "odd", 2, 3)}
+    rows = totals.select("business_id", "word", "n", "c").collect()
+    assert len(rows) == 5 and {tuple(r) for r in rows} == expected
+    plan = _plan(totals)
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
